@@ -17,8 +17,9 @@ from quarry.sources.streams import utf8
 
 
 def ten_second_batch(ts: str, seconds: int = 10) -> Column:
-    """The arrival time rounded down to a multiple of ``seconds`` since the epoch."""
-    s = F.unix_seconds(F.col(ts))
+    """The arrival time rounded down to a multiple of ``seconds`` since the epoch (a time
+    without zone is read in the session's zone)."""
+    s = F.unix_seconds(F.col(ts).cast("timestamp"))
     return F.timestamp_seconds(s - F.pmod(s, F.lit(seconds)))
 
 
