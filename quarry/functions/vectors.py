@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def argmax_first(arr) -> Column:
@@ -21,11 +24,21 @@ def argmax_first(arr) -> Column:
     return F.aggregate(a, start, step)
 
 
-def dense_from_sparse(indices, values, size) -> Column:
-    """A dense array of ``size`` values: element i is the value at index i, else 0."""
-    m = F.map_from_arrays(F.col(indices), F.col(values))
-    return F.transform(F.sequence(F.lit(0), F.lit(size) - 1 if isinstance(size, int) else F.col(size) - 1),
-                       lambda i: F.coalesce(F.element_at(m, i), F.lit(0.0)))
+def dense_from_sparse(indices, values, size: int) -> Column:
+    """A dense array of ``size`` values: element i is the value at index i, else 0.
+
+    A numpy scatter per row on Arrow batches; the JVM alternative (a map lookup per element)
+    costs size x entries per row."""
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def scatter(idx: pd.Series, val: pd.Series) -> pd.Series:
+        def one(i, v):
+            out = np.zeros(size)
+            if i is not None and len(i):
+                out[np.asarray(i, dtype=np.int64)] = np.asarray(v, dtype=np.float64)
+            return out
+        return pd.Series([one(i, v) for i, v in zip(idx, val)])
+
+    return scatter(F.col(indices), F.col(values))
 
 
 def squared_distance(a, b) -> Column:

@@ -17,9 +17,8 @@ SEED = 42
 def parsed_lines(spark: SparkSession, tables_dir: str, quarantine: str | None = None):
     """``(good, num_features)``: good rows, and the largest file index over them.
     Bad lines go to ``quarantine`` (default: a new folder) with their text and reason."""
-    good, bad = parse_sparse_lines(table(spark, tables_dir, "svm_lines"))
+    good, bad = parse_sparse_lines(table(spark, tables_dir, "svm_lines"), materialize=True)
     bad.write.mode("overwrite").parquet(quarantine or output_dir(spark, "svm_quarantine"))
-    good = good.checkpoint(eager=True)
     n = good.agg(F.max(F.element_at("indices", -1))).first()[0]
     return good, (int(n) + 1 if n is not None else 0)
 

@@ -7,43 +7,45 @@ through Spark's own LIBSVM source, which yields sparse vectors for the estimator
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ITEM_PATTERN = r"^(\d+):([^:]+)$"
+# A number as the format writes it, and one ' index:value' item after the label.
+NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
+ITEM = rf" +(\d+):({NUMBER})"
+ITEMS_SHAPE = rf"^(?:{ITEM})*$"
+INT_MAX = 2147483647
 
 
-def _strictly_ascending(idx: Column) -> Column:
-    n = F.size(idx)
-    return F.when(n < 2, F.lit(True)).otherwise(
-        F.forall(F.zip_with(F.slice(idx, 2, n), F.slice(idx, 1, n - 1), lambda a, b: a > b), lambda ok: ok))
-
-
-def parse_sparse_lines(df: DataFrame, key: str = "line_id", text: str = "value"):
+def parse_sparse_lines(df: DataFrame, key: str = "line_id", text: str = "value", materialize: bool = False):
     """Return ``(good, bad)``.
 
     good: ``(key, label double, indices array<int> (0-based), values array<double>)``.
     bad: ``(key, text, reason)``.  A trimmed line is a label then items ``index:value``
-    separated by one or more spaces; empty lines are skipped without a reason.
+    separated by one or more spaces; empty lines are skipped without a reason.  The checks
+    are whole-line regular expressions and array functions, so they run as generated code.
+    With ``materialize`` the checked rows are checkpointed once, for callers that use both
+    outputs.
     """
     line = F.trim(F.col(text))
-    toks = F.split(line, " +")
-    items = F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0)))
+    rest = F.regexp_replace(line, r"^[^ ]+", "")
     parsed = df.where(line != "").select(
         key, F.col(text).alias("_q_text"),
-        toks[0].try_cast("double").alias("label"),
-        F.transform(items, lambda it: F.regexp_extract(it, ITEM_PATTERN, 1).try_cast("int")).alias("_q_idx"),
-        F.transform(items, lambda it: F.regexp_extract(it, ITEM_PATTERN, 2).try_cast("double")).alias("values"),
-        F.forall(items, lambda it: it.rlike(ITEM_PATTERN)).alias("_q_shape"))
+        F.regexp_extract(line, r"^([^ ]+)", 1).try_cast("double").alias("label"),
+        rest.rlike(ITEMS_SHAPE).alias("_q_shape"),
+        F.regexp_extract_all(rest, F.lit(ITEM), 1).try_cast("array<long>").alias("_q_idx"),
+        F.regexp_extract_all(rest, F.lit(ITEM), 2).try_cast("array<double>").alias("values"))
     idx = F.col("_q_idx")
     reason = (F.when(F.col("label").isNull(), "label is not a number")
-              .when(~F.col("_q_shape") | F.exists(idx, lambda i: i.isNull())
-                    | F.exists("values", lambda v: v.isNull()), "an item is not index:value")
-              .when(F.exists(idx, lambda i: i < 1), "an index is below 1")
-              .when(~_strictly_ascending(idx), "indices are not strictly ascending"))
+              .when(~F.col("_q_shape") | (F.coalesce(F.array_max(idx), F.lit(0)) > INT_MAX),
+                    "an item is not index:value")
+              .when(F.coalesce(F.array_min(idx), F.lit(1)) < 1, "an index is below 1")
+              .when(idx != F.sort_array(F.array_distinct(idx)), "indices are not strictly ascending"))
     tagged = parsed.withColumn("reason", reason)
+    if materialize:
+        tagged = tagged.checkpoint(eager=True)
     good = tagged.where(F.col("reason").isNull()).select(
-        key, "label", F.transform(idx, lambda i: i - 1).alias("indices"), "values")
+        key, "label", F.transform(idx, lambda i: (i - 1).cast("int")).alias("indices"), "values")
     bad = tagged.where(F.col("reason").isNotNull()).select(key, F.col("_q_text").alias(text), "reason")
     return good, bad
 
