@@ -42,7 +42,7 @@ def auction_field_parse(spark: SparkSession, tables_dir: str, quarantine: str |
     ok = F.col("year").isNotNull() & F.col("month_no").between(1, 12) & F.col("rank").isNotNull()
     parsed = parsed.withColumn("_q_ok", ok).checkpoint(eager=True)
     (parsed.where(~F.col("_q_ok")).select("round_id", "month", "cutoff_rank")
-     .write.mode("overwrite").parquet(quarantine or output_dir(spark, "auction_quarantine")))
+     .write.parquet(quarantine or output_dir(spark, "auction_quarantine")))
     return parsed.where("_q_ok").select("round_id", "year", "month_no", "cutoff_mm_ss", "rank")
 
 

@@ -20,22 +20,44 @@ def dictionary_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_dictionary(corpus(spark, tables_dir))
 
 
-def merge_into_stored(spark: SparkSession, store: str, new_lines: DataFrame) -> DataFrame:
-    """Merge ``new_lines`` into the dictionary table at ``store`` and write it back in place.
+def _versions(spark: SparkSession, store: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(store)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n[8:].isdigit())
+
+
+def read_stored(spark: SparkSession, store: str) -> DataFrame:
+    """The latest version of the dictionary table kept under ``store``."""
+    versions = _versions(spark, store)
+    if not versions:
+        raise FileNotFoundError(f"no dictionary version under {store}")
+    return spark.read.parquet(f"{store}/version={versions[-1]}")
+
 
-    The merged table is checkpointed first, so the overwrite no longer reads the files it
-    replaces.  Existing ids never change; merging the same lines again changes nothing.
-    """
-    merged = extend_dictionary(spark.read.parquet(store), new_lines).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(store)
-    return spark.read.parquet(store)
+def store_dictionary(spark: SparkSession, store: str, dictionary: DataFrame) -> int:
+    """Write ``dictionary`` as the next version under ``store``; earlier versions stay."""
+    versions = _versions(spark, store)
+    nxt = versions[-1] + 1 if versions else 0
+    dictionary.select("word", "id").write.mode("errorifexists").parquet(f"{store}/version={nxt}")
+    return nxt
+
+
+def merge_into_stored(spark: SparkSession, store: str, new_lines: DataFrame) -> DataFrame:
+    """Merge ``new_lines`` into the latest stored dictionary and store the result as the new
+    latest version.  Existing ids never change; merging the same lines again changes nothing."""
+    store_dictionary(spark, store, extend_dictionary(read_stored(spark, store), new_lines))
+    return read_stored(spark, store)
 
 
 def dictionary_extend(spark: SparkSession, tables_dir: str, seed_path: str = SEED_PATH) -> DataFrame:
     """Store the dictionary of ``seed_path``'s lines, then merge all other lines into it."""
     lines = corpus(spark, tables_dir)
     store = output_dir(spark, "dictionary")
-    build_dictionary(lines.where(F.col("path") == seed_path)).write.parquet(store)
+    store_dictionary(spark, store, build_dictionary(lines.where(F.col("path") == seed_path)))
     return merge_into_stored(spark, store, lines.where(F.col("path") != seed_path))
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,7 @@ from quarry.operators.features import hashed_counts_long, term_buckets
 from quarry.operators.topics import count_vectors, fit_lda, topic_terms
 from quarry.operators.words import word_counts
 from quarry.plans.corpus import TOKENS_SQL, corpus
-
-log = logging.getLogger(__name__)
+from quarry.session import write_report
 
 SEED = 42
 
@@ -86,5 +83,5 @@ def lda_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit 3-topic EM LDA (20 iterations) to the file count vectors; each term's weight per topic."""
     vectors, vocab = count_vectors(corpus(spark, tables_dir))
     model = fit_lda(vectors.checkpoint(eager=True), k=3, max_iter=20, seed=SEED)
-    log.info("lda vocabulary size: %d", model.vocabSize())
+    write_report(spark, "lda", {"vocabulary_size": model.vocabSize(), "k": 3})
     return topic_terms(spark, model)

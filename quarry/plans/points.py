@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import json
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.clustering import assign, centers_table, cost, fit_kmeans, model_centers, nearest, valid_points
-from quarry.session import output_dir, table
-
-log = logging.getLogger(__name__)
+from quarry.session import table, write_report
 
 SEED = 42
 
@@ -26,9 +21,7 @@ def kmeans_named_points(spark: SparkSession, tables_dir: str, k: int = 3, max_it
     valid, invalid = valid_points(points(spark, tables_dir))
     valid = valid.checkpoint(eager=True)
     centers = model_centers(fit_kmeans(valid, k, max_iter, SEED))
-    report = {"centers": centers, "cost": cost(valid, centers), "skipped": invalid.count()}
-    spark.createDataFrame([(json.dumps(report),)], "value string").write.text(output_dir(spark, "kmeans_report"))
-    log.info("kmeans report: %s", report)
+    write_report(spark, "kmeans", {"centers": centers, "cost": cost(valid, centers), "skipped": invalid.count()})
     return assign(valid, centers).select("point_id", "name", "cluster")
 
 

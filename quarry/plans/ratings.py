@@ -29,6 +29,7 @@ def ratings_als_training_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank-10 ALS (20 iterations, lambda 0.01) and its MSE over the training ratings, each scored once."""
     train = training_ratings(ratings(spark, tables_dir)).checkpoint(eager=True)
     model = fit_als(train, seed=SEED)
+    model.write().save(f"{output_dir(spark, 'als')}/model")
     scored = predict_pairs(model, train)
     mse = scored.agg(mean_squared_error("prediction", "rating").alias("mse"))
     counts = train.agg(F.count(F.lit(1)).alias("ratings_used"), F.count_distinct("user").alias("users"),
@@ -74,7 +75,7 @@ FROM ratings r JOIN latest l ON r."user" = l."user" AND r.item = l.item
 """
 
 
-def write_with_observed_sum(df: DataFrame, path: str, value: str = "rating", mode: str = "overwrite") -> dict:
+def write_with_observed_sum(df: DataFrame, path: str, value: str = "rating", mode: str = "errorifexists") -> dict:
     """Write the rows with a ``value`` and obtain their count and sum in the same pass.
 
     The metrics ride along with the write (an observation), so they describe exactly the

@@ -18,7 +18,7 @@ def parsed_lines(spark: SparkSession, tables_dir: str, quarantine: str | None =
     """``(good, num_features)``: good rows, and the largest file index over them.
     Bad lines go to ``quarantine`` (default: a new folder) with their text and reason."""
     good, bad = parse_sparse_lines(table(spark, tables_dir, "svm_lines"), materialize=True)
-    bad.write.mode("overwrite").parquet(quarantine or output_dir(spark, "svm_quarantine"))
+    bad.write.parquet(quarantine or output_dir(spark, "svm_quarantine"))
     n = good.agg(F.max(F.element_at("indices", -1))).first()[0]
     return good, (int(n) + 1 if n is not None else 0)
 
@@ -43,7 +43,7 @@ def decision_tree_libsvm(spark: SparkSession, tables_dir: str, model_path: str |
     write_libsvm(good, folder)
     data = read_libsvm(spark, folder, n).cache()
     model = DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=100, seed=SEED).fit(data)
-    model.write().overwrite().save(model_path or f"{folder}-model")
+    model.write().save(model_path or f"{folder}-model")
     scored = model.transform(data)
     summary = scored.agg(F.count(F.lit(1)).alias("rows"),
                          F.avg((F.col("prediction") != F.col("label")).cast("double")).alias("training_error")).first()

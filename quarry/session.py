@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
@@ -66,3 +67,10 @@ def output_dir(spark: SparkSession, job: str) -> str:
 def table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def write_report(spark: SparkSession, job: str, values: dict) -> str:
+    """Write a one-line JSON report of side results under a new folder; return the folder."""
+    out = output_dir(spark, f"{job}-report")
+    spark.createDataFrame([(json.dumps(values, sort_keys=True),)], "value string").coalesce(1).write.text(out)
+    return out

@@ -94,6 +94,6 @@ def rating_lines(df: DataFrame, extra: str | None = None) -> DataFrame:
     return df.select(F.concat_ws(",", *cols).alias("value"))
 
 
-def write_auction_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_auction_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     cols = [c.split()[0] for c in AUCTION_CSV_SCHEMA.split(", ")]
     df.select(*cols).write.mode(mode).option("header", "false").csv(path)

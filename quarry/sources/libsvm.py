@@ -57,7 +57,7 @@ def libsvm_lines(good: DataFrame) -> DataFrame:
     return good.select(F.concat_ws(" ", F.col("label").cast("string"), F.array_join(pairs, " ")).alias("value"))
 
 
-def write_libsvm(good: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_libsvm(good: DataFrame, path: str, mode: str = "errorifexists") -> None:
     libsvm_lines(good).write.mode(mode).text(path)
 
 

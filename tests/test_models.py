@@ -2,6 +2,7 @@ import math
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.bayes import LabeledBayes, bayes_parameters, fit_bayes, predict_bayes, valid_rows
@@ -44,7 +45,9 @@ def test_bayes_predicts_original_labels_and_survives_reload(spark, scratch):
     assert got == {0: 5.0, 1: 70.0, 2: 900.0}
     path = os.path.join(scratch, "nb")
     nb.save(path)
-    nb.save(path)
+    with pytest.raises(Exception):
+        nb.save(path)
+    nb.save(path, overwrite=True)
     again = {r.sample_id: r.prediction for r in predict_bayes(LabeledBayes.load(spark, path), pts).collect()}
     assert again == got
 
