@@ -284,3 +284,29 @@ def approx_line_length_quantiles(spark: SparkSession, tables_dir: str, probabili
         F.percentile_approx(utf16_length("value"), probs, accuracy).alias("q"))
     return q.select(F.posexplode("q").alias("i", "length")).select(
         probs[F.col("i")].alias("probability"), F.col("length").cast("int").alias("length"))
+
+
+def corpus_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: lines, tokens, distinct tokens and the longest line's UTF-16 length.
+
+    Distinct tokens are counted from (path, word) pairs combined before the shuffle, so the
+    largest file is split like any other key."""
+    lines = corpus(spark, tables_dir)
+    per_line = lines.groupBy("path").agg(F.count(F.lit(1)).alias("lines"),
+                                         F.sum(token_count("value").cast("long")).alias("tokens"),
+                                         F.max(utf16_length("value")).alias("longest_line"))
+    distinct = (explode_tokens(lines, keep=("path",)).select("path", "word").distinct()
+                .groupBy("path").agg(F.count(F.lit(1)).alias("distinct_tokens")))
+    return per_line.join(distinct, "path", "left").select(
+        "path", "lines", "tokens", F.coalesce("distinct_tokens", F.lit(0)).cast("long").alias("distinct_tokens"),
+        "longest_line")
+
+
+CORPUS_FILE_STATS_SQL = f"""
+WITH t AS (SELECT path, {TOKENS_SQL} AS tokens, {UTF16_LENGTH_SQL} AS l FROM corpus_lines),
+d AS (SELECT path, count(DISTINCT w) AS distinct_tokens FROM (SELECT path, unnest(tokens) AS w FROM t) GROUP BY path)
+SELECT t.path, count(*) AS lines, CAST(sum(len(tokens)) AS BIGINT) AS tokens,
+       CAST(coalesce(any_value(d.distinct_tokens), 0) AS BIGINT) AS distinct_tokens, CAST(max(l) AS INTEGER) AS longest_line
+FROM t LEFT JOIN d USING (path)
+GROUP BY t.path
+"""

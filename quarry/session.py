@@ -32,6 +32,20 @@ def build_session(master: str | None = None, app_name: str = "quarry", shuffle_p
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Settings sized to the input: scan splits and shuffle partitions of about
+    ``target_partition_bytes`` (at least two per core), adaptive coalescing towards that size,
+    and skew splitting for partitions five times the median and above it."""
+    parts = max(2 * cores, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and job outputs.
 

@@ -42,3 +42,10 @@ def test_seeded_split_stable(spark):
     assert one == many
     share = sum(one.values()) / len(one)
     assert abs(share - 0.7) < 0.02
+
+
+def test_scale_conf_sizes_partitions():
+    from quarry.session import scale_conf
+    conf = scale_conf(100 * (1 << 40), cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(scale_conf(1 << 20, cores=8)["spark.sql.shuffle.partitions"]) == 16

@@ -29,6 +29,7 @@ WITH_SQL = [
     (corpus.udtf_line_split, corpus.UDTF_LINE_SPLIT_SQL),
     (corpus.udaf_key_reduce, corpus.UDAF_KEY_REDUCE_SQL),
     (corpus.partition_map, corpus.PARTITION_MAP_SQL),
+    (corpus.corpus_file_stats, corpus.CORPUS_FILE_STATS_SQL),
     (dictionary.dictionary_build, dictionary.DICTIONARY_BUILD_SQL),
     (dictionary.dictionary_extend, dictionary.DICTIONARY_EXTEND_SQL),
     (dictionary.dictionary_encode, dictionary.DICTIONARY_ENCODE_SQL),
@@ -213,3 +214,17 @@ def test_stream_jobs(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/kafka_records.parquet").where("topic = 'chatter' and value is not null")
     expected = sum(len(split_tokens(bytes(r.value).decode("utf-8", errors="replace"))) for r in raw.collect())
     assert chatter.agg(F.sum("count")).first()[0] == expected
+
+
+def test_news_top_terms_are_the_top_of_tfidf(spark, sf001):
+    top = news.news_top_terms(spark, sf001).collect()
+    full = news.news_tfidf(spark, sf001).collect()
+    per = {}
+    for r in full:
+        per.setdefault((r.file_id, r.body_index), []).append((-r.tfidf, r.term))
+    got = {}
+    for r in top:
+        got.setdefault((r.file_id, r.body_index), []).append((r.rank, r.term))
+    for doc, terms in per.items():
+        want = [t for _, t in sorted(terms)[:5]]
+        assert [t for _, t in sorted(got[doc])] == want
