@@ -21,7 +21,7 @@ from quarry.sources.text import read_numbered_lines, write_files_by_key, write_l
 
 LINE_ORDER = ("path", "line_no", "line_id")
 
-# DuckDB expressions for the split rule and the UTF-16 length, used by the reference SQL below.
+# DuckDB expressions for the split rule and the UTF-16 length, used by the check queries below.
 TOKENS_SQL = ("(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[] "
               "ELSE string_split(rtrim(value, ' '), ' ') END)")
 UTF16_LENGTH_SQL = "(length(value) + length(regexp_replace(value, '[\\x{0}-\\x{FFFF}]', '', 'g')))"

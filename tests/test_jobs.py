@@ -1,4 +1,4 @@
-"""Jobs over the stored tables: each job with reference SQL is compared with DuckDB over the
+"""Jobs over the stored tables: each job with a check query is compared with DuckDB over the
 same files; the others are checked against the laws their results must satisfy."""
 
 import datetime
