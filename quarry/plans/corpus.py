@@ -16,7 +16,7 @@ from quarry.functions.text import token_count, tokenize, utf16_length
 from quarry.operators import udfs
 from quarry.operators.indexing import positional_zip, row_index
 from quarry.operators.words import explode_tokens, pair_lines, sort_by_word, word_counts
-from quarry.session import output_dir, table
+from quarry.session import output_dir, spread, table
 from quarry.sources.text import read_numbered_lines, write_files_by_key, write_lines
 
 LINE_ORDER = ("path", "line_no", "line_id")
@@ -227,7 +227,7 @@ def distinct_tokens_first(value: str):
 
 def udtf_line_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A caller's one-to-many function per line: each distinct token once, at its first position."""
-    return udfs.flat_map_column(corpus(spark, tables_dir), distinct_tokens_first, "value",
+    return udfs.flat_map_column(spread(corpus(spark, tables_dir)), distinct_tokens_first, "value",
                                 "token string, first_position int", keep=("line_id",))
 
 
@@ -240,7 +240,7 @@ GROUP BY line_id, tokens[pos]
 
 def udaf_key_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A caller's reducer per key: each file's longest line (ties: smaller by UTF-16 units)."""
-    reduced = udfs.reduce_by_key(corpus(spark, tables_dir), "path", "value", longer_line)
+    reduced = udfs.reduce_by_key(spread(corpus(spark, tables_dir)), "path", "value", longer_line)
     return reduced.select("path", F.col("value").alias("longest"), utf16_length("value").alias("length"))
 
 

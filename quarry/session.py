@@ -78,6 +78,14 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/quarry-out/{job}/{uuid.uuid4().hex}"
 
 
+def spread(df):
+    """Round-robin ``df`` over the session's parallelism when its scan yields fewer
+    partitions (a small input read as one split); large inputs are returned unchanged.
+    Used before CPU-heavy per-row work such as Python functions and markup parsing."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
