@@ -36,6 +36,7 @@ WITH_SQL = [
     (dictionary.dictionary_decode, dictionary.DICTIONARY_DECODE_SQL),
     (dictionary.encode_corpus_lines, dictionary.ENCODE_CORPUS_LINES_SQL),
     (features.lda_count_vectors, features.LDA_COUNT_VECTORS_SQL),
+    (wine.wine_bayes_train_eval_save, wine.WINE_BAYES_TRAIN_EVAL_SAVE_SQL),
     (wine.naive_bayes_fit_params, wine.NAIVE_BAYES_FIT_PARAMS_SQL),
     (wine.naive_bayes_predict_labels, wine.NAIVE_BAYES_PREDICT_LABELS_SQL),
     (wine.bayes_model_score_saved, wine.BAYES_MODEL_SCORE_SAVED_SQL),
@@ -54,6 +55,11 @@ WITH_SQL = [
     (relational.inline_pairs_dataset, relational.INLINE_PAIRS_DATASET_SQL),
     (relational.pair_value_suffix, relational.PAIR_VALUE_SUFFIX_SQL),
     (relational.broadcast_lookup, relational.BROADCAST_LOOKUP_SQL),
+    (news.news_markup_to_text, news.NEWS_MARKUP_TO_TEXT_SQL),
+    (news.news_word_count, news.NEWS_WORD_COUNT_SQL),
+    (news.news_idf_weights, news.NEWS_IDF_WEIGHTS_SQL),
+    (news.news_tfidf, news.NEWS_TFIDF_SQL),
+    (news.news_top_terms, news.NEWS_TOP_TERMS_SQL),
     (streams.socket_batch_word_count, streams.SOCKET_BATCH_WORD_COUNT_SQL),
     (streams.socket_batch_preview, streams.SOCKET_BATCH_PREVIEW_SQL),
 ]
