@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import output_dir, table
-from quarry.sources.streams import kafka_shaped, replay_table
+from quarry.sources.streams import kafka_shaped, read_kafka, read_socket, replay_table
 from quarry.streaming import batches
 
 DRAIN = {"availableNow": True}
@@ -78,6 +78,21 @@ def approx_distinct_keys_per_topic(spark: SparkSession, tables_dir: str, rsd: fl
             .agg(F.approx_count_distinct("key", rsd).cast("double").alias("distinct_keys")))
 
 
+def live_socket_word_count(spark: SparkSession, host: str, port: int, out: str, checkpoint: str):
+    """Per-batch word counts of a live socket stream, a batch every 10 seconds; returns the
+    running query (stop it with ``query.stop()``)."""
+    return batches.run_batch_word_count(read_socket(spark, host, port), out, checkpoint,
+                                        {"processingTime": "10 seconds"})
+
+
+def live_kafka_key_value_print(spark: SparkSession, bootstrap_servers: str, out: str, checkpoint: str,
+                               topics: tuple = ("telemetry", "chatter")):
+    """Key-then-value lines of both topics from the earliest offset, a batch every second;
+    returns the running query."""
+    return batches.run_key_value_print(read_kafka(spark, bootstrap_servers, list(topics)), out, checkpoint,
+                                       {"processingTime": "1 second"})
+
+
 _TOKENS = ("(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[] "
            "ELSE string_split(rtrim(value, ' '), ' ') END)")
 
