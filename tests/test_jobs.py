@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.pytext import split_tokens, utf16_len
+from murmur import bucket
 from quarry.plans import auction, corpus, dictionary, features, news, points, ratings, relational, streams, svm, wine
 
 WITH_SQL = [
@@ -124,8 +125,8 @@ def test_hashed_term_counts_add_up(spark, sf001):
     for r in spark.read.parquet(f"{sf001}/corpus_lines.parquet").collect():
         n = len(split_tokens(r.value))
         assert per.get(r.line_id, 0) == n
-    tb = features.term_bucket(spark, sf001)
-    assert tb.where("num_buckets != 1048576 or bucket < 0 or bucket >= 1048576").count() == 0
+    tb = features.term_bucket(spark, sf001).collect()
+    assert all(r.num_buckets == 1048576 and r.bucket == bucket(r.word) for r in tb)
 
 
 def test_word_vectors_and_synonyms(spark, sf001):
