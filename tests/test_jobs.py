@@ -86,11 +86,13 @@ def duck(sql, tables_dir):
     return list(rel.columns), rel.fetchall()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", WITH_SQL, ids=[j.__name__ for j, _ in WITH_SQL])
-def test_job_matches_sql(spark, sf001, job, sql):
-    df = job(spark, sf001)
+def test_job_matches_sql(spark, data_root, folder, job, sql):
+    tables = os.path.join(data_root, folder)
+    df = job(spark, tables)
     got = sorted(repr(tuple(norm(x) for x in r)) for r in df.collect())
-    cols, rows = duck(sql, sf001)
+    cols, rows = duck(sql, tables)
     assert df.columns == cols
     assert got == sorted(repr(tuple(norm(x) for x in r)) for r in rows)
 
