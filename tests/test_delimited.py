@@ -5,6 +5,9 @@ import pytest
 from quarry.sources import delimited as d
 
 
+# All lines below are made up for the test.
+
+
 def text(spark, lines):
     return spark.createDataFrame([(v,) for v in lines], "value string")
 

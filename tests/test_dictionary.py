@@ -6,6 +6,7 @@ def corpus(spark, rows):
     return spark.createDataFrame(rows, "line_id long, path string, line_no int, value string")
 
 
+# Corpus lines made up for the test, with repeated words, blank and space-only lines.
 ROWS = [
     (10, "b.txt", 1, "zeta alpha"),
     (11, "a.txt", 2, "beta  alpha"),

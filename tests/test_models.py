@@ -12,7 +12,7 @@ from quarry.operators.regression import fit_lasso, fit_least_squares
 
 
 def three_class(spark, labels=(0.0, 1.0, 2.0)):
-    # Six rows per class; feature c dominates class c (10 against 1 elsewhere, summed over rows).
+    # Made-up labeled rows: six per class; feature c dominates class c (10 against 1 elsewhere, summed over rows).
     rows, sid = [], 0
     for c, lab in enumerate(labels):
         for r in range(6):

@@ -7,6 +7,7 @@ from quarry.sources.text import read_lines, read_numbered_lines, write_files_by_
 
 
 def test_files_by_key_round_trip_with_crlf_and_blank_lines(spark, scratch):
+    # File contents made up for the test.
     rows = [("notes.md", i, v) for i, v in enumerate(["# title", "", "  indented ", "tab\there", "end"], start=1)]
     rows += [("dir/plain.txt", i, v) for i, v in enumerate(["one", "", "   ", "三 四", "😀 x"], start=1)]
     rows += [("big.txt", i, f"line {i} " + "w" * (i % 7)) for i in range(1, 3001)]

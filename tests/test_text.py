@@ -2,7 +2,7 @@ from quarry.functions.pytext import longer_line, split_tokens, utf16_len
 from quarry.functions.text import tokenize, utf16_key, utf16_length
 from quarry.operators.words import explode_tokens, pair_lines, sort_by_word, word_counts
 
-# Odd lines: doubled and trailing spaces, leading space, empty, spaces only, a tab,
+# Lines made up for the test: doubled and trailing spaces, leading space, empty, spaces only, a tab,
 # CJK, an emoji outside the BMP, a fullwidth comma (U+FF0C sorts after surrogates in UTF-16).
 ODD = ["a  b  ", " a", "", "  ", "x\ty ", "中文 词", "smile 😀", "，", "Word word, word", "a  b  "]
 

@@ -5,6 +5,7 @@ from quarry.functions.text import utf16_length
 from quarry.operators import udfs
 from quarry.plans.corpus import _token_counts_per_partition, _trimmed_utf16_length, distinct_tokens_first
 
+# Lines made up for the test.
 LINES = [(1, "p", "  hi  there "), (2, "p", "😀 a a"), (3, "q", ""), (4, "q", "   "), (5, "q", "b b\tb"),
          (6, "r", "zz"), (7, "r", "yy"), (8, "p", "longest line here")]
 
