@@ -199,13 +199,13 @@ FROM corpus_lines
 
 # ---------------------------------------------------------------- caller functions
 
-def _trimmed_utf16_length(values: pd.Series) -> pd.Series:
+def trimmed_utf16_length(values: pd.Series) -> pd.Series:
     return values.map(lambda s: utf16_len(s.strip(" "))).astype("int32")
 
 
 def udf_line_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A caller's one-to-one function per line: the space-trimmed line's UTF-16 length."""
-    return udfs.map_column(corpus(spark, tables_dir), _trimmed_utf16_length, "value", "result", "int",
+    return udfs.map_column(corpus(spark, tables_dir), trimmed_utf16_length, "value", "result", "int",
                            keep=("line_id",))
 
 
@@ -253,7 +253,7 @@ GROUP BY path
 """
 
 
-def _token_counts_per_partition(batches):
+def token_counts_per_partition(batches):
     for pdf in batches:
         yield pd.DataFrame({"line_id": pdf["line_id"],
                             "token_count": pdf["value"].map(lambda s: len(split_tokens(s))).astype("int32")})
@@ -261,7 +261,7 @@ def _token_counts_per_partition(batches):
 
 def partition_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A caller's iterator-to-iterator function per partition: each line's token count."""
-    return udfs.map_partitions(corpus(spark, tables_dir).select("line_id", "value"), _token_counts_per_partition,
+    return udfs.map_partitions(corpus(spark, tables_dir).select("line_id", "value"), token_counts_per_partition,
                                "line_id long, token_count int")
 
 

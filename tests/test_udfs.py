@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from quarry.functions.pytext import longer_line, split_tokens, utf16_len
 from quarry.functions.text import utf16_length
 from quarry.operators import udfs
-from quarry.plans.corpus import _token_counts_per_partition, _trimmed_utf16_length, distinct_tokens_first
+from quarry.plans.corpus import token_counts_per_partition, trimmed_utf16_length, distinct_tokens_first
 
 # Lines made up for the test.
 LINES = [(1, "p", "  hi  there "), (2, "p", "😀 a a"), (3, "q", ""), (4, "q", "   "), (5, "q", "b b\tb"),
@@ -16,7 +16,7 @@ def lines(spark, parts=3):
 
 def test_map_column_equals_builtin(spark):
     df = lines(spark)
-    got = {r.line_id: r.result for r in udfs.map_column(df, _trimmed_utf16_length, "value", "result", "int",
+    got = {r.line_id: r.result for r in udfs.map_column(df, trimmed_utf16_length, "value", "result", "int",
                                                          keep=("line_id",)).collect()}
     builtin = {r.line_id: r.n for r in df.select("line_id", utf16_length(F.trim("value")).alias("n")).collect()}
     assert got == builtin
@@ -44,6 +44,6 @@ def test_reduce_by_key_is_grouping_independent(spark):
 
 
 def test_map_partitions(spark):
-    got = udfs.map_partitions(lines(spark).select("line_id", "value"), _token_counts_per_partition,
+    got = udfs.map_partitions(lines(spark).select("line_id", "value"), token_counts_per_partition,
                               "line_id long, token_count int").collect()
     assert {r.line_id: r.token_count for r in got} == {lid: len(split_tokens(v)) for lid, _, v in LINES}
