@@ -200,6 +200,7 @@ FROM corpus_lines
 # ---------------------------------------------------------------- caller functions
 
 def trimmed_utf16_length(values: pd.Series) -> pd.Series:
+    """The caller function of udf_line_map: UTF-16 length after trimming U+0020 at both ends."""
     return values.map(lambda s: utf16_len(s.strip(" "))).astype("int32")
 
 
@@ -254,6 +255,7 @@ GROUP BY path
 
 
 def token_counts_per_partition(batches):
+    """The caller function of partition_map: each line's token count, batch by batch."""
     for pdf in batches:
         yield pd.DataFrame({"line_id": pdf["line_id"],
                             "token_count": pdf["value"].map(lambda s: len(split_tokens(s))).astype("int32")})
