@@ -97,3 +97,19 @@ def observed_rating_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 OBSERVED_RATING_SUM_SQL = """
 SELECT count(*) AS rows_written, sum(rating) AS rating_sum FROM ratings WHERE rating IS NOT NULL
 """
+
+
+def item_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item: ratings (copies of one rating_id once, null ratings left out), their mean,
+    and distinct raters.  Distinct raters come from (item, user) pairs combined before the
+    shuffle, so a catalog item rated by most users is split like any other key."""
+    rated = ratings(spark, tables_dir).where(F.col("rating").isNotNull()).dropDuplicates(["rating_id"])
+    return rated.groupBy("item").agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"),
+                                     F.count_distinct("user").alias("raters"))
+
+
+ITEM_RATING_STATS_SQL = """
+SELECT item, count(*) AS ratings, avg(rating) AS mean_rating, count(DISTINCT "user") AS raters
+FROM (SELECT DISTINCT ON (rating_id) * FROM ratings WHERE rating IS NOT NULL)
+GROUP BY item
+"""

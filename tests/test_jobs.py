@@ -53,6 +53,7 @@ WITH_SQL = [
     (points.kmeans_assign_fixed_centers, points.KMEANS_ASSIGN_FIXED_CENTERS_SQL),
     (ratings.latest_rating_join, ratings.LATEST_RATING_JOIN_SQL),
     (ratings.observed_rating_sum, ratings.OBSERVED_RATING_SUM_SQL),
+    (ratings.item_rating_stats, ratings.ITEM_RATING_STATS_SQL),
     (relational.inline_pairs_dataset, relational.INLINE_PAIRS_DATASET_SQL),
     (relational.pair_value_suffix, relational.PAIR_VALUE_SUFFIX_SQL),
     (relational.broadcast_lookup, relational.BROADCAST_LOOKUP_SQL),
