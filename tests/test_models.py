@@ -107,3 +107,27 @@ def test_als_prediction_is_factor_dot_product_and_drops_unknown(spark):
         assert math.isclose(p, float(uf[a] @ itf[b]), rel_tol=1e-5)
     scored = predict_pairs(model, ratings).agg(F.avg((F.col("prediction") - F.col("rating")) ** 2)).first()[0]
     assert scored < 1e-3
+
+
+def test_bayes_fixture_values(spark):
+    # Made-up rows in the sample's shape: per class, feature c sums to 9 and the others to 0.3.
+    rows, sid = [], 0
+    for c in range(3):
+        for _ in range(6):
+            f = [0.05, 0.05, 0.05]
+            f[c] = 1.5
+            rows.append((sid, float(c), f))
+            sid += 1
+    nb = fit_bayes(spark.createDataFrame(rows, "sample_id long, label double, features array<double>"))
+    for p in bayes_parameters(nb).collect():
+        probs = [math.exp(x) for x in p.log_theta]
+        assert math.isclose(math.exp(p.log_prior), 1 / 3)
+        for j, q in enumerate(probs):
+            assert math.isclose(q, (10 if j == int(p.label) else 1.3) / 12.6, rel_tol=1e-9)
+
+
+def test_observed_sum_of_small_values(spark, scratch):
+    from quarry.plans.ratings import write_with_observed_sum
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "rating double")
+    got = write_with_observed_sum(df, os.path.join(scratch, "written"))
+    assert got["rows_written"] == 4 and got["rating_sum"] == 10.0
