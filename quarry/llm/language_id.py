@@ -61,10 +61,11 @@ def fit_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang", ke
     """Learn each language's profile from rows that have a text and a language.
 
     About ``docs_per_language`` rows of each language are used, chosen by a hash of ``key``; all,
-    if there are fewer.  What comes to the driver is ``size`` n-grams for each language."""
+    if there are fewer.  What comes to the driver is one count and ``size`` n-grams for each language."""
     rows = labelled.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("l")).where("t is not null and l is not null")
-    shares = rows.groupBy("l").agg(F.least(F.lit(1.0), docs_per_language / F.count("*")).alias("share"))
-    chosen = rows.join(shares, "l").where(F.pmod(F.xxhash64("k"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    shares = rows.groupBy("l").agg(F.least(F.lit(1.0), docs_per_language / F.count("*")).alias("share")).collect()
+    shares = rows.sparkSession.createDataFrame(shares, "l string, share double")
+    chosen = rows.join(F.broadcast(shares), "l").where(F.pmod(F.xxhash64("k"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "t"):
