@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.session import output_dir
@@ -109,3 +110,21 @@ def run_numbers(lengths: np.ndarray) -> np.ndarray:
     """0, 1, ... within each of the runs whose lengths are given."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - lengths, lengths)
+
+
+def bit_filter(hashes: DataFrame, bits: int) -> np.ndarray:
+    """A filter of 2^bits bits that passes every hash in the one column of ``hashes``, and few others.
+
+    Its size doesn't depend on how many there are; a full one only passes more."""
+    h = F.col(hashes.columns[0])
+    at = F.shiftright(h.bitwiseAND((1 << bits) - 1), 6).alias("at")
+    filled = hashes.select(at, h.alias("h")).groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, cast(h & 63 as int))")).alias("bits")).toArrow()
+    out = np.zeros(1 << bits - 6, np.uint64)
+    out[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def passes(bit_filter_: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of these 64-bit hashes the filter passes."""
+    bit = hashes.view(np.uint64) & np.uint64(len(bit_filter_) * 64 - 1)
+    return (bit_filter_[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import byte_table, mix, saved, slices, word_hashes, words
+from quarry.llm.batches import bit_filter, byte_table, mix, passes, saved, slices, word_hashes, words
 from quarry.llm.components import connected_components
 from quarry.session import table
 
@@ -19,6 +19,8 @@ COORDINATES = 32
 FACTORS = mix(np.arange(1, COORDINATES + 1)) | np.uint64(1)
 #: Documents of a group that are compared with each other, or with as many others, in one task.
 BLOCK = 1024
+#: For the filter that tells which documents' full sets are needed.
+FILTER_BITS = 24
 
 
 def least_matches(similarity: float, missed: float = 1e-6) -> int:
@@ -136,10 +138,13 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, text
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = members.join(sizes, "root").select(F.col("node").alias("id"), "root", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
 
+    wanted = bit_filter(members.select(F.xxhash64("node").alias("hash")), FILTER_BITS)
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            sets = [s.tobytes() for s in shingle_sets(batch["text"], shingle_words)]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("id", "root", "blocks", "block", "posts")), pa.array(sets, pa.binary())], ["id", "root", "blocks", "block", "posts", "shingles"])
+        for batch in batches:
+            for part in slices(iter([batch.filter(pa.array(passes(wanted, batch["hash"].to_numpy())))]), "text"):
+                sets = [s.tobytes() for s in shingle_sets(part["text"], shingle_words)]
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(sets, pa.binary())], ["id", "shingles"])
 
     def confirm(group: pa.Table) -> pa.Table:
         group = group.sort_by("id")
@@ -148,7 +153,8 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, text
         ids = group["id"].to_numpy()
         return pa.table({"a": ids, "b": ids[linked(sets, posts, matches, percent)]})
 
-    full = docs.join(placed, "id").join(classes.select("id", "posts"), "id").mapInArrow(gather, "id long, root long, blocks int, block int, posts array<long>, shingles binary")
+    sets = docs.where("id is not null").withColumn("hash", F.xxhash64("id")).mapInArrow(gather, "id long, shingles binary")
+    full = sets.join(placed.join(classes.select("id", "posts"), "id").hint("merge"), "id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = full.withColumn("other", other).select("id", "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "posts", "shingles")
     links = dealt.groupBy("root", "i", "j").applyInArrow(confirm, "a long, b long")

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import mix, run_numbers, slices, word_hashes, words
+from quarry.llm.batches import bit_filter, mix, passes, run_numbers, slices, word_hashes, words
 from quarry.session import table
 
 GRAM = 4
@@ -91,11 +91,7 @@ def shared_minimisers(docs: DataFrame, text: str, key: str, width: int, common:
             yield pa.RecordBatch.from_arrays([pa.array(least.view(np.int64)), pa.array(owner)], ["least", "id"])
 
     found = docs.mapInArrow(find, "least long, id long").groupBy("least").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
-    bit = F.col("least").bitwiseAND((1 << bits) - 1)
-    filled = found.select(F.shiftright(bit, 6).alias("at"), F.expr("shiftleft(1L, cast((least & 63) as int))").alias("bit")).groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    out = np.zeros(1 << bits - 6, np.int64)
-    out[filled["at"].to_numpy()] = filled["bits"].to_numpy()
-    return out
+    return bit_filter(found.select("least"), bits)
 
 
 def repeated_spans(group: list[tuple[str, int, int]], width: int) -> Iterator[tuple[int, int, int]]:
@@ -134,8 +130,7 @@ def find_repeats(docs: DataFrame, width: int, text: str, key: str, sample_docs:
         for batch in slices(batches, text):
             ids, bounds, distinct = words(batch[text])
             least, start, length = super_kmers(ids, bounds, word_hashes(distinct), width, common)
-            bit = least & np.uint64((1 << filter_bits) - 1)
-            go = (shared.view(np.uint64)[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+            go = passes(shared, least)
             least, start, length = least[go], start[go], length[go]
             row = np.searchsorted(bounds, start, "right") - 1
             owner, packed = batch[key].to_numpy()[row], joined(ids, distinct, start, length)
