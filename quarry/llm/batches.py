@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from quarry.session import output_dir
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
