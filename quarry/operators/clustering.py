@@ -37,14 +37,10 @@ def centers_table(spark: SparkSession, centers: list[list[float]]) -> DataFrame:
 
 def nearest(features: str, centers: list[list[float]]) -> tuple[Column, Column]:
     """(index, squared distance) of the nearest center; the lowest index wins a tie."""
-    f = F.col(features)
-    dists = [squared_distance(f, F.array(*[F.lit(float(x)) for x in c])) for c in centers]
-    best_i, best_d = F.lit(0), dists[0]
-    for i, d in enumerate(dists[1:], start=1):
-        closer = d < best_d
-        best_i = F.when(closer, F.lit(i)).otherwise(best_i)
-        best_d = F.when(closer, d).otherwise(best_d)
-    return best_i, best_d
+    given = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
+    apart = F.transform(given, lambda c, i: F.struct(squared_distance(F.col(features), c).alias("d"), i.alias("i")))
+    best = F.array_min(apart)
+    return best["i"], best["d"]
 
 
 def assign(df: DataFrame, centers: list[list[float]], features: str = "features") -> DataFrame:

@@ -8,17 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Default ceiling on training partitions: each iteration merges every partition's changed
-# vectors, so that merge grows with the partition count.
-MAX_TRAIN_PARTITIONS = 64
-
-
 def fit_word2vec(sentences: DataFrame, tokens: str = "tokens", vector_size: int = 100, min_count: int = 5,
                  seed: int = 42, num_partitions: int | None = None, max_iter: int = 1) -> Word2VecModel:
     """Train skip-gram vectors.  Training is spread over ``num_partitions`` (default: the
-    session's parallelism, at most ``MAX_TRAIN_PARTITIONS``) instead of MLlib's default of a
+    session's parallelism) instead of MLlib's default of a
     single partition; every sentence is used."""
-    parts = num_partitions or min(MAX_TRAIN_PARTITIONS, sentences.sparkSession.sparkContext.defaultParallelism)
+    parts = num_partitions or sentences.sparkSession.sparkContext.defaultParallelism
     w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed, inputCol=tokens,
                    numPartitions=parts, maxIter=max_iter)
     return w2v.fit(sentences.select(tokens))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import shared_dir
+from quarry.session import checkpointed, shared_dir
 
 
 def row_index(df: DataFrame, order: Sequence, name: str = "row_index", start: int = 0) -> DataFrame:
@@ -29,7 +29,7 @@ def row_index(df: DataFrame, order: Sequence, name: str = "row_index", start: in
     tagged = (df.orderBy(*order)
               .withColumn("_q_pid", F.spark_partition_id())
               .withColumn("_q_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .transform(checkpointed))
     per_part = tagged.groupBy("_q_pid").agg(F.count(F.lit(1)).alias("_q_n"),
                                             F.min("_q_mid").alias("_q_first"))
     # One row per partition of `tagged`: a bound set by the partition count, not the data.

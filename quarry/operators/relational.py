@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count shipped whole to every task by checked_broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest table shipped whole to every task by checked_broadcast.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def inline_pairs(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -16,8 +16,10 @@ def inline_pairs(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(list(rows), schema)
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast only if it holds at most ``max_rows`` rows; otherwise leave
-    it to a shuffle join (and to adaptive execution, which may still broadcast it)."""
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+def checked_broadcast(small: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``small`` for broadcast once its rows are known to hold at most ``max_bytes`` as text;
+    a larger table is an error, since a lookup table that has outgrown its bound needs another join."""
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"the table to broadcast holds {size} bytes, over the limit of {max_bytes}")
+    return F.broadcast(small)

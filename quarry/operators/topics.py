@@ -8,6 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpointed
+
 from quarry.functions.text import tokenize, utf16_key
 from quarry.operators.indexing import row_index
 
@@ -30,7 +32,7 @@ def count_vectors(lines: DataFrame, doc: str = "path", text: str = "value", size
     per-document collect, which then holds at most ``size`` entries.
     """
     tokens = lines.select(doc, F.explode(tokenize(text)).alias("word"))
-    vocab = top_vocabulary(tokens, size).checkpoint(eager=True)
+    vocab = top_vocabulary(tokens, size).transform(checkpointed)
     per_term = (tokens.join(F.broadcast(vocab.withColumnRenamed("term", "word")), "word")
                 .groupBy(doc, "term_index").agg(F.count(F.lit(1)).cast("double").alias("c")))
     sparse = per_term.groupBy(doc).agg(F.map_from_entries(F.collect_list(F.struct("term_index", "c"))).alias("m"))

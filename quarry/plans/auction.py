@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.operators.bayes import accuracy, fit_bayes, predict_bayes
 from quarry.operators.indexing import seeded_split
 from quarry.operators.regression import fit_lasso, fit_least_squares, mean_squared_error, predict_linear
-from quarry.session import output_dir, table
+from quarry.session import checkpointed, output_dir, table
 
 FEATURES = ["quota", "bidders", "warning_price"]
 BAYES_FEATURES = ["quota", "bidders"]
@@ -40,7 +40,7 @@ def auction_field_parse(spark: SparkSession, tables_dir: str, quarantine: str |
     parse are quarantined with their round_id and texts."""
     parsed = parse_fields(rounds(spark, tables_dir))
     ok = F.col("year").isNotNull() & F.col("month_no").between(1, 12) & F.col("rank").isNotNull()
-    parsed = parsed.withColumn("_q_ok", ok).checkpoint(eager=True)
+    parsed = parsed.withColumn("_q_ok", F.coalesce(ok, F.lit(False))).transform(checkpointed)
     (parsed.where(~F.col("_q_ok")).select("round_id", "month", "cutoff_rank")
      .write.parquet(quarantine or output_dir(spark, "auction_quarantine")))
     return parsed.where("_q_ok").select("round_id", "year", "month_no", "cutoff_mm_ss", "rank")
@@ -69,7 +69,7 @@ def training_rounds(df: DataFrame) -> DataFrame:
 def auction_linear_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares of lowest price on (quota, bidders, warning price), no intercept."""
     all_rounds = rounds(spark, tables_dir)
-    train = training_rounds(all_rounds).checkpoint(eager=True)
+    train = training_rounds(all_rounds).transform(checkpointed)
     model = fit_least_squares(train, FEATURES, LABEL)
     stats = predict_linear(model, train, FEATURES).agg(
         F.count(F.lit(1)).alias("rows"), mean_squared_error("prediction", LABEL).alias("mse")).first()
@@ -82,14 +82,14 @@ def auction_linear_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def auction_price_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted beside actual lowest price for every training round."""
-    train = training_rounds(rounds(spark, tables_dir)).checkpoint(eager=True)
+    train = training_rounds(rounds(spark, tables_dir)).transform(checkpointed)
     model = fit_least_squares(train, FEATURES, LABEL)
     return predict_linear(model, train, FEATURES).select("round_id", LABEL, "prediction")
 
 
 def auction_lasso_price(spark: SparkSession, tables_dir: str, penalty: float = 0.01) -> DataFrame:
     """L1-penalized fit of lowest price, penalty 0.01, no intercept, features unscaled."""
-    train = training_rounds(rounds(spark, tables_dir)).checkpoint(eager=True)
+    train = training_rounds(rounds(spark, tables_dir)).transform(checkpointed)
     model = fit_lasso(train, FEATURES, LABEL, penalty)
     stats = predict_linear(model, train, FEATURES).agg(
         F.count(F.lit(1)).alias("rows"), mean_squared_error("prediction", LABEL).alias("mse")).first()
@@ -104,7 +104,7 @@ def auction_price_class_bayes(spark: SparkSession, tables_dir: str, seed: int =
     usable = (rounds(spark, tables_dir).where(F.col(LABEL).isNotNull())
               .select("round_id", F.col(LABEL).alias("label"),
                       F.array(*[F.col(c).cast("double") for c in BAYES_FEATURES]).alias("features")))
-    split = seeded_split(usable, "round_id", (0.7, 0.3), seed).checkpoint(eager=True)
+    split = seeded_split(usable, "round_id", (0.7, 0.3), seed).transform(checkpointed)
     train, test = split.where("in_train"), split.where("not in_train")
     acc = accuracy(predict_bayes(fit_bayes(train), test)).first()
     counts = split.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("label").alias("classes"),

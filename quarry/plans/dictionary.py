@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.operators.dictionary import build_dictionary, decode_ids, encode_lines, encode_tokens, extend_dictionary
 from quarry.operators.words import explode_tokens
 from quarry.plans.corpus import TOKENS_SQL, corpus
-from quarry.session import output_dir
+from quarry.session import checkpointed, output_dir
 
 # The file whose lines make the stored dictionary in the extend and encode jobs.
 SEED_PATH = "texts/shared/long_chronicle.txt"
@@ -71,7 +71,7 @@ def dictionary_encode(spark: SparkSession, tables_dir: str, seed_path: str = SEE
 
 def dictionary_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the ids 0 to n+1 and one null against the dictionary of all lines (n words)."""
-    dictionary = build_dictionary(corpus(spark, tables_dir)).checkpoint(eager=True)
+    dictionary = build_dictionary(corpus(spark, tables_dir)).transform(checkpointed)
     n = dictionary.count()
     ids = spark.range(0, n + 2).select(F.col("id").cast("long")).unionByName(
         spark.range(1).select(F.lit(None).cast("long").alias("id")))

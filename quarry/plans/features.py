@@ -11,7 +11,7 @@ from quarry.operators.features import hashed_counts_long, term_buckets
 from quarry.operators.topics import count_vectors, fit_lda, topic_terms
 from quarry.operators.words import word_counts
 from quarry.plans.corpus import TOKENS_SQL, corpus
-from quarry.session import write_report
+from quarry.session import checkpointed, write_report
 
 SEED = 42
 
@@ -82,6 +82,6 @@ GROUP BY grid.doc_id, grid.path
 def lda_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit 3-topic EM LDA (20 iterations) to the file count vectors; each term's weight per topic."""
     vectors, vocab = count_vectors(corpus(spark, tables_dir))
-    model = fit_lda(vectors.checkpoint(eager=True), k=3, max_iter=20, seed=SEED)
+    model = fit_lda(vectors.transform(checkpointed), k=3, max_iter=20, seed=SEED)
     write_report(spark, "lda", {"vocabulary_size": model.vocabSize(), "k": 3})
     return topic_terms(spark, model)

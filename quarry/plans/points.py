@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.clustering import assign, centers_table, cost, fit_kmeans, model_centers, nearest, valid_points
-from quarry.session import table, write_report
+from quarry.session import checkpointed, table, write_report
 
 SEED = 42
 
@@ -19,7 +19,7 @@ def kmeans_named_points(spark: SparkSession, tables_dir: str, k: int = 3, max_it
     """Cluster valid points into k groups; each point gets its nearest reported center.
     Centers, cost and the count of skipped points are written as a report."""
     valid, invalid = valid_points(points(spark, tables_dir))
-    valid = valid.checkpoint(eager=True)
+    valid = valid.transform(checkpointed)
     centers = model_centers(fit_kmeans(valid, k, max_iter, SEED))
     write_report(spark, "kmeans", {"centers": centers, "cost": cost(valid, centers), "skipped": invalid.count()})
     return assign(valid, centers).select("point_id", "name", "cluster")
@@ -29,7 +29,7 @@ def cluster_summary(spark: SparkSession, df: DataFrame, k: int, iterations: int)
     """Fit k-means on the valid points of ``df``; one row per center with its member count
     and the total cost."""
     valid, _ = valid_points(df)
-    valid = valid.checkpoint(eager=True)
+    valid = valid.transform(checkpointed)
     centers = model_centers(fit_kmeans(valid, k, iterations, SEED))
     total = cost(valid, centers)
     members = assign(valid, centers).groupBy("cluster").agg(F.count(F.lit(1)).alias("members"))

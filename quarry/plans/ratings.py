@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.recommend import fit_als, predict_pairs
 from quarry.operators.regression import mean_squared_error
-from quarry.session import output_dir, table
+from quarry.session import checkpointed, output_dir, table
 
 SEED = 42
 # 2026-01-01 00:00:00 UTC in seconds since the epoch: the train / predict cut of als_predict_pairs.
@@ -27,7 +27,7 @@ def training_ratings(df: DataFrame) -> DataFrame:
 
 def ratings_als_training_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank-10 ALS (20 iterations, lambda 0.01) and its MSE over the training ratings, each scored once."""
-    train = training_ratings(ratings(spark, tables_dir)).checkpoint(eager=True)
+    train = training_ratings(ratings(spark, tables_dir)).transform(checkpointed)
     model = fit_als(train, seed=SEED)
     model.write().save(f"{output_dir(spark, 'als')}/model")
     scored = predict_pairs(model, train)
@@ -44,7 +44,7 @@ def als_predict_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     and item are both known to the model."""
     usable = (ratings(spark, tables_dir).where(F.col("rating").isNotNull() & F.col("rated_at").isNotNull())
               .dropDuplicates(["rating_id"]).withColumn("_q_early", F.unix_seconds("rated_at") < CUTOFF_EPOCH_SECONDS)
-              .checkpoint(eager=True))
+              .transform(checkpointed))
     model = fit_als(usable.where("_q_early"), seed=SEED)
     pairs = usable.where(~F.col("_q_early")).select("user", "item").distinct()
     return predict_pairs(model, pairs).select("user", "item", "prediction")

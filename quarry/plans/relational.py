@@ -47,7 +47,7 @@ SELECT event_type AS key, coalesce(CAST(user_id AS VARCHAR), 'null') || '_change
 
 def broadcast_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer with the name of its nation, the nation table shipped to every task
-    once its row count is checked."""
+    once its size is checked."""
     customers = table(spark, tables_dir, "customer").select("c_custkey", "c_name", "c_nationkey")
     nations = table(spark, tables_dir, "nation").select("n_nationkey", "n_name")
     lookup = checked_broadcast(nations)

@@ -6,7 +6,7 @@ import json
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "quarry", shuffle_partitions: int | None = None,
@@ -23,6 +23,7 @@ def build_session(master: str | None = None, app_name: str = "quarry", shuffle_p
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -78,12 +79,10 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/quarry-out/{job}/{uuid.uuid4().hex}"
 
 
-def spread(df):
-    """Round-robin ``df`` over the session's parallelism when its scan yields fewer
-    partitions (a small input read as one split); large inputs are returned unchanged.
-    Used before CPU-heavy per-row work such as Python functions and markup parsing."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` as read back from the shared folder, with its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str):

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A number as the format writes it, and one ' index:value' item after the label.
+from quarry.session import checkpointed
+
+# A number as the format writes it, and one 'index:value' item after the label.
 NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
-ITEM = rf" +(\d+):({NUMBER})"
-ITEMS_SHAPE = rf"^(?:{ITEM})*$"
+ITEM = rf"^\d+:{NUMBER}$"
 INT_MAX = 2147483647
 
 
@@ -22,28 +23,30 @@ def parse_sparse_lines(df: DataFrame, key: str = "line_id", text: str = "value",
 
     good: ``(key, label double, indices array<int> (0-based), values array<double>)``.
     bad: ``(key, text, reason)``.  A trimmed line is a label then items ``index:value``
-    separated by one or more spaces; empty lines are skipped without a reason.  The checks
-    are whole-line regular expressions and array functions, so they run as generated code.
+    separated by one or more spaces; empty lines are skipped without a reason.  Each
+    item is checked alone, so a line may have any number of them.
     With ``materialize`` the checked rows are checkpointed once, for callers that use both
     outputs.
     """
     line = F.trim(F.col(text))
-    rest = F.regexp_replace(line, r"^[^ ]+", "")
+    parts = F.split(line, " +")
+    items = F.slice(parts, 2, F.size(parts))
+    side = lambda i: F.transform(items, lambda x: F.split(x, ":")[i])
     parsed = df.where(line != "").select(
         key, F.col(text).alias("_q_text"),
-        F.regexp_extract(line, r"^([^ ]+)", 1).try_cast("double").alias("label"),
-        rest.rlike(ITEMS_SHAPE).alias("_q_shape"),
-        F.regexp_extract_all(rest, F.lit(ITEM), 1).try_cast("array<long>").alias("_q_idx"),
-        F.regexp_extract_all(rest, F.lit(ITEM), 2).try_cast("array<double>").alias("values"))
+        F.when(parts[0].rlike(f"^{NUMBER}$"), parts[0].try_cast("double")).alias("label"),
+        F.forall(items, lambda x: x.rlike(ITEM)).alias("_q_shape"),
+        F.transform(side(0), lambda x: x.try_cast("long")).alias("_q_idx"),
+        F.transform(side(1), lambda x: x.try_cast("double")).alias("values"))
     idx = F.col("_q_idx")
     reason = (F.when(F.col("label").isNull(), "label is not a number")
-              .when(~F.col("_q_shape") | (F.coalesce(F.array_max(idx), F.lit(0)) > INT_MAX),
+              .when(~F.col("_q_shape") | F.exists(idx, lambda i: i.isNull()) | (F.coalesce(F.array_max(idx), F.lit(0)) > INT_MAX),
                     "an item is not index:value")
               .when(F.coalesce(F.array_min(idx), F.lit(1)) < 1, "an index is below 1")
               .when(idx != F.sort_array(F.array_distinct(idx)), "indices are not strictly ascending"))
     tagged = parsed.withColumn("reason", reason)
     if materialize:
-        tagged = tagged.checkpoint(eager=True)
+        tagged = tagged.transform(checkpointed)
     good = tagged.where(F.col("reason").isNull()).select(
         key, "label", F.transform(idx, lambda i: (i - 1).cast("int")).alias("indices"), "values")
     bad = tagged.where(F.col("reason").isNotNull()).select(key, F.col("_q_text").alias(text), "reason")

@@ -131,3 +131,12 @@ def test_observed_sum_of_small_values(spark, scratch):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "rating double")
     got = write_with_observed_sum(df, os.path.join(scratch, "written"))
     assert got["rows_written"] == 4 and got["rating_sum"] == 10.0
+
+
+def test_nearest_of_many_centers_matches_numpy(spark):
+    rng = np.random.default_rng(4)
+    points, centers = rng.random((60, 3)), rng.random((50, 3))
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(points.tolist())], "id long, features array<double>")
+    apart = ((points[:, None] - centers) ** 2).sum(axis=2)
+    found = {r.id: r.cluster for r in assign(df, centers.tolist()).collect()}
+    assert found == dict(enumerate(apart.argmin(axis=1).tolist()))

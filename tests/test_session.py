@@ -1,6 +1,9 @@
 import json
+import os
+import subprocess
+import sys
 
-from quarry.session import output_dir, shared_dir, spread, write_report
+from quarry.session import output_dir, shared_dir, write_report
 
 
 def test_output_folders_are_new_and_under_the_shared_folder(spark):
@@ -14,9 +17,8 @@ def test_report_round_trip(spark):
     assert json.loads(spark.read.text(folder).first().value) == {"rate": 0.5, "rows": 3}
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    target = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == target
-    wide = spark.range(100).repartition(target + 3)
-    assert spread(wide).rdd.getNumPartitions() == target + 3
+def test_checkpoints_start_without_a_folder_set():
+    code = ("from quarry.session import build_session, checkpointed; s = build_session('local[1]'); "
+            "assert checkpointed(s.range(3)).count() == 3")
+    env = {k: v for k, v in os.environ.items() if k != "PYSPARK_SUBMIT_ARGS"}
+    assert subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, timeout=120).returncode == 0

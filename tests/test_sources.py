@@ -71,3 +71,11 @@ def test_libsvm_round_trip(spark, scratch):
     assert len(back) == good.count()
     assert {(r.label, tuple(r.features.indices)) for r in back} == {
         (r.label, tuple(r.indices)) for r in good.collect()}
+
+
+def test_wide_lines_parse_and_odd_numbers_are_quarantined(spark):
+    wide = "1 " + " ".join(f"{i}:2" for i in range(1, 20_001))
+    lines = [(1, wide), (2, "NaN 1:2"), (3, "1f 1:2"), (4, "1 99999999999999999999:1"), (5, "0")]
+    good, bad = parse_sparse_lines(spark.createDataFrame(lines, "line_id long, value string"))
+    assert {r.line_id: len(r["values"]) for r in good.collect()} == {1: 20_000, 5: 0}
+    assert {r.line_id for r in bad.collect()} == {2, 3, 4}
