@@ -34,7 +34,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column, url: str =
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the largest key is a
     response, and the others are revisits that refer to it.  Null html is an empty payload, and a
-    null URL an empty one.  A record ends as a line of Spark's text writer does, with a separator of
+    null URL an empty one.  A page without a key is a response without a record id.  A record ends as a line of Spark's text writer does, with a separator of
     two line ends, so archives can go to any store that Spark writes."""
     payload = F.coalesce(F.col(html), F.lit(""))
     known = pages.join(revisits(pages, payload, key, least_bytes).withColumnRenamed("id", key), key, "left")
@@ -120,8 +120,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def order(capture: tuple) -> tuple:
-    """Captures sort by URL key and time, and those of one moment by page."""
-    return capture[2], capture[3], capture[0]
+    """Captures sort by URL key and time, and those of one moment by page, with no page first."""
+    return capture[2], capture[3], capture[0] is not None, capture[0] or 0
 
 
 def rows(captures: list[tuple]) -> Iterator[pa.RecordBatch]:
