@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import saved
-from quarry.llm.exact_dedup import add_to_index, new_index
+from quarry.llm.exact_dedup import add_to_index, new_index, text_digest
 from quarry.llm.language_id import UNKNOWN, fit_profiles, identify
 from quarry.llm.mixing import mix, word_count
 from quarry.llm.near_dedup import near_groups
@@ -28,19 +28,28 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the last of the documents that have the same text."""
-    return without(docs, add_to_index(docs, new_index(spark)).where("not kept"))
+    """Keep the last of the documents that have the same text, and one of rows that repeat it."""
+    found = add_to_index(docs, new_index(spark)).groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+    settled = found.agg(F.bool_and("kept").alias("_kept"), F.count("*").alias("_rows")).where("not _kept or _rows > 1")
+    settled = saved(settled, "settled-copies")
+    same = docs.doc_id.eqNullSafe(settled._id) & (text_digest(docs.text) == settled._digest)
+    repeated = docs.join(settled.where("_kept"), same, "left_semi")
+    return docs.join(settled, same, "left_anti").union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group that shares most five-word shingles."""
+    """Keep one document of each group that shares most five-word shingles.
+
+    Rows that are equal in ``doc_id`` count as one document; those without one stay."""
     return without(docs, near_groups(docs).where("not kept"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Take documents as often as the sources' weights ask for: a row for each time."""
-    mixed = mix(docs, word_count(F.col("text")), F.array("source"), (5, 2, 1)).select("doc_id", "repeats").where("repeats > 0")
-    return docs.join(mixed, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int")))).select(docs.columns)
+    """Take documents as often as the sources' weights ask for: a row for each time.
+
+    Rows that are equal in ``doc_id`` are taken equally often."""
+    mixed = mix(docs, word_count(F.col("text")), F.array("source"), (5, 2, 1)).groupBy(F.col("doc_id").alias("_id")).agg(F.max("repeats").alias("repeats")).where("repeats > 0")
+    return docs.join(mixed, docs.doc_id.eqNullSafe(mixed._id)).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int")))).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
