@@ -1,15 +1,18 @@
 """Stream jobs over ``socket_lines`` and ``kafka_records``, replayed from the stored tables.
 
-Each job runs its streaming query until the input is drained (``availableNow``), then
-returns the merged outputs.  Pointing the same functions in :mod:`quarry.streaming.batches`
+Each job takes its table in two deliveries, with a restart between them, runs its streaming query
+until the input is drained (``availableNow``), and returns the merged outputs.  Pointing the same functions in :mod:`quarry.streaming.batches`
 at :func:`quarry.sources.streams.read_socket` or :func:`~quarry.sources.streams.read_kafka`
 with a processing-time trigger runs them live.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.session import output_dir, table
 from quarry.sources.streams import kafka_shaped, read_kafka, read_socket, replay_table
@@ -18,57 +21,65 @@ from quarry.streaming import batches
 DRAIN = {"availableNow": True}
 
 
-def _path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
-
+def _replay(spark: SparkSession, tables_dir: str, name: str, time: str, start: Callable[[DataFrame], StreamingQuery],
+            deliveries: int = 2) -> None:
+    """Deliver a stored table to a stream job in order of time, and run the job after each delivery.
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    The job stops when it has taken in what has arrived.  Each later start is a restart, which
+    resumes from the checkpoint.  Rows without a time come first."""
+    rows = table(spark, tables_dir, name)
+    at = F.unix_micros(F.col(time).cast("timestamp"))
+    span = rows.agg(F.coalesce(F.min(at), F.lit(0)).alias("first"), F.coalesce(F.max(at), F.lit(0)).alias("last")).first()
+    delivery = F.coalesce(F.floor((at - span["first"]) * deliveries / (span["last"] - span["first"] + 1)), F.lit(0))
+    arrived = output_dir(spark, f"{name}_arrived")
+    for i in range(deliveries):
+        rows.where(delivery == i).write.mode("append").parquet(arrived)
+        query = start(replay_table(spark, arrived))
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
 
 
 def socket_batch_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per 10-second batch of the line stream, starting over in every batch."""
     base = output_dir(spark, "socket_word_count")
-    _run(batches.run_batch_word_count(replay_table(spark, _path(tables_dir, "socket_lines")), f"{base}/out",
-                                      f"{base}/checkpoint", DRAIN))
-    return batches.merge_window_counts(spark.read.parquet(f"{base}/out"))
+    _replay(spark, tables_dir, "socket_lines", "received_at",
+            lambda lines: batches.run_batch_word_count(lines, f"{base}/out", f"{base}/checkpoint", DRAIN))
+    outputs = spark.read.schema("batch_start timestamp, word string, count long").parquet(f"{base}/out")
+    return batches.merge_window_counts(outputs)
 
 
 def socket_batch_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ten lines (by seq) of every 10-second batch of the line stream."""
     base = output_dir(spark, "socket_preview")
-    _run(batches.run_batch_preview(replay_table(spark, _path(tables_dir, "socket_lines")), f"{base}/out",
-                                   f"{base}/checkpoint", DRAIN, n))
+    _replay(spark, tables_dir, "socket_lines", "received_at",
+            lambda lines: batches.run_batch_preview(lines, f"{base}/out", f"{base}/checkpoint", DRAIN, n))
     return batches.first_lines(spark.read.parquet(f"{base}/out").withColumn(
         "received_at", F.col("batch_start")), n).select("batch_start", "seq", "value")
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kafka_shaped(replay_table(spark, _path(tables_dir, "kafka_records")))
-
-
 def kafka_key_value_print(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of both topics as its key followed by its value."""
     base = output_dir(spark, "kafka_print")
-    _run(batches.run_key_value_print(_records(spark, tables_dir), f"{base}/out", f"{base}/checkpoint", DRAIN))
+    _replay(spark, tables_dir, "kafka_records", "timestamp",
+            lambda records: batches.run_key_value_print(kafka_shaped(records), f"{base}/out", f"{base}/checkpoint", DRAIN))
     return spark.read.parquet(f"{base}/out").select("topic", "partition", "offset", "line")
 
 
 def kafka_chatter_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running word counts over the chatter topic's text records, kept across batches."""
+    """Running word counts over the chatter topic's text records, kept across batches and restarts."""
     base = output_dir(spark, "kafka_chatter")
-    _run(batches.run_running_word_count(_records(spark, tables_dir), f"{base}/out", f"{base}/checkpoint", DRAIN))
+    _replay(spark, tables_dir, "kafka_records", "timestamp",
+            lambda records: batches.run_running_word_count(kafka_shaped(records), f"{base}/out", f"{base}/checkpoint", DRAIN))
     return batches.latest_counts(spark.read.parquet(f"{base}/out"))
 
 
 def kafka_records_to_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land every record in a table folder; a second start of the same query (a restart)
-    adds nothing, since the checkpoint says every batch is committed."""
+    """Land every record once in a table folder, by a job that stops after part of the stream and is
+    started again."""
     base = output_dir(spark, "kafka_landing")
-    for _ in range(2):
-        _run(batches.run_landing(_records(spark, tables_dir), f"{base}/out", f"{base}/checkpoint", DRAIN))
+    _replay(spark, tables_dir, "kafka_records", "timestamp",
+            lambda records: batches.run_landing(kafka_shaped(records), f"{base}/out", f"{base}/checkpoint", DRAIN))
     return spark.read.parquet(f"{base}/out")
 
 
@@ -85,6 +96,13 @@ def live_socket_word_count(spark: SparkSession, host: str, port: int, out: str,
                                         {"processingTime": "10 seconds"})
 
 
+def live_socket_preview(spark: SparkSession, host: str, port: int, out: str, checkpoint: str, n: int = 10):
+    """The first lines of every 10-second batch of a live socket stream, by arrival time; returns the
+    running query."""
+    return batches.run_batch_preview(read_socket(spark, host, port), out, checkpoint,
+                                     {"processingTime": "10 seconds"}, n, "received_at")
+
+
 def live_kafka_key_value_print(spark: SparkSession, bootstrap_servers: str, out: str, checkpoint: str,
                                topics: tuple = ("telemetry", "chatter")):
     """Key-then-value lines of both topics from the earliest offset, a batch every second;

@@ -41,16 +41,15 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: list[str], *
     return spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topics, **kw)).load()
 
 
-def replay_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table read as a stream; new files are picked up as they land.
+def replay_table(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """A Parquet table read as a stream, a limited number of files in each batch; new files are
+    picked up as they land.
 
     ``path`` is a folder, or a single file, which is streamed as its folder filtered to that
     file name (the file source watches folders).
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

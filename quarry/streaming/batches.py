@@ -42,8 +42,14 @@ def batch_word_counts(lines: DataFrame) -> DataFrame:
 
 
 def run_batch_word_count(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Counts that start over in every batch; one output folder per batch id."""
-    return _start(lines, _batch_writer(out, batch_word_counts), checkpoint, trigger or {"processingTime": "10 seconds"})
+    """Counts that start over in every 10-second window, with one output for each: a folder named
+    by the window's start in epoch seconds, inside that of the micro-batch that brought the lines."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch_word_counts(batch).repartition("batch_start").withColumn("window", F.unix_seconds("batch_start"))
+        counts.write.mode("overwrite").partitionBy("window").parquet(f"{out}/batch_id={batch_id}")
+
+    return _start(lines, write, checkpoint, trigger or {"processingTime": "10 seconds"})
 
 
 def merge_window_counts(outputs: DataFrame) -> DataFrame:
@@ -51,25 +57,21 @@ def merge_window_counts(outputs: DataFrame) -> DataFrame:
     return outputs.groupBy("batch_start", "word").agg(F.sum("count").cast("long").alias("count"))
 
 
-def first_lines(lines: DataFrame, n: int = 10, salts: int = 32) -> DataFrame:
-    """The first ``n`` lines by seq of every 10-second window.
+def first_lines(lines: DataFrame, n: int = 10, order: str = "seq") -> DataFrame:
+    """The first ``n`` lines of every 10-second window by ``order``, which is ``received_at`` for
+    lines without a number.
 
-    Rows are first ranked within (window, salt) groups, keeping at most ``n`` per group, then
-    the survivors (at most n x salts per window) are ranked again, so even a window that
-    holds most of the batch is never sorted by a single task.
-    """
-    keyed = lines.select(ten_second_batch("received_at").alias("batch_start"), "seq", "value",
-                         F.pmod(F.xxhash64("seq"), F.lit(salts)).alias("_q_salt"))
-    first = keyed.withColumn("_q_r", F.row_number().over(Window.partitionBy("batch_start", "_q_salt").orderBy("seq")))
-    cand = first.where(F.col("_q_r") <= n).drop("_q_r", "_q_salt")
-    second = cand.withColumn("_q_r", F.row_number().over(Window.partitionBy("batch_start").orderBy("seq")))
-    return second.where(F.col("_q_r") <= n).drop("_q_r")
+    Spark keeps ``n`` lines of a window in each task before the shuffle, so a window that holds
+    most of the batch is not sorted by one task."""
+    keyed = lines.select(ten_second_batch("received_at").alias("batch_start"), order, "value")
+    rank = F.row_number().over(Window.partitionBy("batch_start").orderBy(order))
+    return keyed.withColumn("_q_r", rank).where(F.col("_q_r") <= n).drop("_q_r")
 
 
 def run_batch_preview(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                      n: int = 10) -> StreamingQuery:
+                      n: int = 10, order: str = "seq") -> StreamingQuery:
     """Keep the first ``n`` lines of each window in each batch (the merge keeps the first ``n`` overall)."""
-    return _start(lines, _batch_writer(out, lambda b: first_lines(b, n)), checkpoint,
+    return _start(lines, _batch_writer(out, lambda b: first_lines(b, n, order)), checkpoint,
                   trigger or {"processingTime": "10 seconds"})
 
 

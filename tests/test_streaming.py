@@ -1,10 +1,13 @@
 import datetime
+import glob
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from quarry.functions.pytext import split_tokens
+from quarry.plans import streams
+from quarry.session import shared_dir
 from quarry.sources.streams import kafka_options, kafka_shaped, replay_table, socket_options
 from quarry.streaming import batches
 
@@ -128,3 +131,25 @@ def test_connector_options():
     k = kafka_options("b:9092", ["telemetry", "chatter"])
     assert k["subscribe"] == "telemetry,chatter" and k["startingOffsets"] == "earliest"
     assert not any("commit" in key for key in k)
+
+
+def test_preview_of_socket_columns(spark):
+    rows = socket_rows(0, 100)
+    df = spark.createDataFrame(rows, SOCKET_SCHEMA).select("value", "received_at")
+    got = sorted(r.received_at for r in batches.first_lines(df, 3, "received_at").collect())
+    assert got == sorted(rows[i + j][1] for i in range(0, 100, 40) for j in range(3))
+
+
+def test_stored_tables_are_replayed_with_a_restart(spark, scratch):
+    rows = socket_rows(0, 200)
+    spark.createDataFrame(rows, SOCKET_SCHEMA).coalesce(1).write.parquet(f"{scratch}/socket_lines.parquet")
+    spark.createDataFrame(records(0, 60), RECORD_SCHEMA).coalesce(1).write.parquet(f"{scratch}/kafka_records.parquet")
+    folders = lambda job, pattern: set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/quarry-out/{job}/*/{pattern}"))
+    for job, name in ((streams.socket_batch_word_count, "socket_word_count"), (streams.kafka_records_to_folder, "kafka_landing"),
+                      (streams.kafka_chatter_word_count, "kafka_chatter")):
+        before = folders(name, "checkpoint/commits/[0-9]*")
+        assert job(spark, scratch).count() > 0
+        assert len(folders(name, "checkpoint/commits/[0-9]*") - before) >= 2
+    starts = {start for start, _ in expected_counts(rows)}
+    windows = {path.rpartition("=")[2] for path in folders("socket_word_count", "out/batch_id=*/window=*")}
+    assert {str(int(s.replace(tzinfo=datetime.timezone.utc).timestamp())) for s in starts} <= windows
