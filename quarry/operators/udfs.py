@@ -40,14 +40,9 @@ def flat_map_column(df: DataFrame, fn: Callable[[object], Iterable[tuple]], colu
     return df.lateralJoin(table_fn(F.col(column).outer())).select(*keep, *out_cols)
 
 
-def reduce_by_key(df: DataFrame, key: str, value: str, reducer: Callable[[object, object], object],
-                  flush_at: int = 100_000) -> DataFrame:
-    """Reduce ``value`` per ``key`` with ``reducer(a, b)``.
-
-    Each partition keeps at most ``flush_at`` running values (a hash combiner that flushes
-    early rather than growing); the final grouped step then reduces at most a few values
-    per partition for each key.  ``value`` keeps its type.
-    """
+def reduce_within_groups(df: DataFrame, key: str, value: str, reducer: Callable[[object, object], object],
+                         flush_at: int, fan_in: int) -> DataFrame:
+    """Reduce ``value`` to at most ``fan_in`` rows per ``key``, however many partitions hold it."""
     schema = T.StructType([df.schema[key], df.schema[value]])
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -61,11 +56,29 @@ def reduce_by_key(df: DataFrame, key: str, value: str, reducer: Callable[[object
         if acc:
             yield pd.DataFrame({key: list(acc.keys()), value: list(acc.values())})
 
+    partial = df.select(key, value).mapInPandas(combine, schema)
+    dealt = partial.withColumn("_q_group", F.pmod(F.spark_partition_id(), F.lit(fan_in)))
+    return _reduce_groups(dealt, [key, "_q_group"], key, value, reducer, schema)
+
+
+def _reduce_groups(df: DataFrame, by: list[str], key: str, value: str, reducer: Callable[[object, object], object],
+                   schema: T.StructType) -> DataFrame:
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({key: [pdf[key].iloc[0]], value: [functools.reduce(reducer, pdf[value].tolist())]})
 
-    partial = df.select(key, value).mapInPandas(combine, schema)
-    return partial.groupBy(key).applyInPandas(finish, schema)
+    return df.groupBy(*by).applyInPandas(finish, schema)
+
+
+def reduce_by_key(df: DataFrame, key: str, value: str, reducer: Callable[[object, object], object],
+                  flush_at: int = 100_000, fan_in: int = 256) -> DataFrame:
+    """Reduce ``value`` per ``key`` with ``reducer(a, b)``.
+
+    Each partition keeps at most ``flush_at`` running values (a hash combiner that flushes early
+    rather than growing).  What partitions have for a key is reduced in ``fan_in`` groups, and
+    then to one value.  ``value`` keeps its type.
+    """
+    few = reduce_within_groups(df, key, value, reducer, flush_at, fan_in)
+    return _reduce_groups(few, [key], key, value, reducer, few.schema)
 
 
 def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],

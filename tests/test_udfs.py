@@ -47,3 +47,11 @@ def test_map_partitions(spark):
     got = udfs.map_partitions(lines(spark).select("line_id", "value"), token_counts_per_partition,
                               "line_id long, token_count int").collect()
     assert {r.line_id: r.token_count for r in got} == {lid: len(split_tokens(v)) for lid, _, v in LINES}
+
+
+def test_the_last_step_of_a_reducer_stays_small(spark):
+    for parts in (8, 40):
+        df = spark.range(0, 400, 1, parts).selectExpr("'hot' AS k", "id AS v")
+        few = udfs.reduce_within_groups(df, "k", "v", max, flush_at=5, fan_in=4)
+        assert few.count() == 4
+        assert udfs.reduce_by_key(df, "k", "v", max, fan_in=4).collect() == [("hot", 399)]
