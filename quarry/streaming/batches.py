@@ -45,8 +45,10 @@ def run_batch_word_count(lines: DataFrame, out: str, checkpoint: str, trigger: d
     """Counts that start over in every 10-second window, with one output for each: a folder named
     by the window's start in epoch seconds, inside that of the micro-batch that brought the lines."""
 
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch_word_counts(batch).repartition("batch_start").withColumn("window", F.unix_seconds("batch_start"))
+        counts = batch_word_counts(batch).repartition(tasks, "batch_start").withColumn("window", F.unix_seconds("batch_start"))
         counts.write.mode("overwrite").partitionBy("window").parquet(f"{out}/batch_id={batch_id}")
 
     return _start(lines, write, checkpoint, trigger or {"processingTime": "10 seconds"})
