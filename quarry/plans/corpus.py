@@ -312,3 +312,21 @@ SELECT t.path, count(*) AS lines, CAST(sum(len(tokens)) AS BIGINT) AS tokens,
 FROM t LEFT JOIN d USING (path)
 GROUP BY t.path
 """
+
+
+def corpus_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The search index of the corpus: for every word and file, how often it occurs and on which lines.
+
+    Words are split at spaces only and are never empty.  Counts and line numbers are combined in
+    each task before the shuffle."""
+    words = corpus(spark, tables_dir).select("path", "line_no", F.explode(F.split("value", " ")).alias("word"))
+    return words.where("word != ''").groupBy("word", "path").agg(
+        F.count(F.lit(1)).alias("count"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+
+
+CORPUS_INVERTED_INDEX_SQL = """
+SELECT word, path, count(*) AS count, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM (SELECT path, line_no, unnest(string_split(value, ' ')) AS word FROM corpus_lines)
+WHERE word <> ''
+GROUP BY word, path
+"""

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +47,26 @@ def kmeans_from_args(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cluster_summary(spark, points(spark, tables_dir), 3, 10)
 
 
+def compare_k(valid: DataFrame, ks: Iterable[int], iterations: int = 10) -> DataFrame:
+    """Cluster the points with each number of groups: cost, silhouette (by squared distances), and
+    whether that number separates them best.  The smallest of equally good numbers is chosen."""
+    valid = valid.transform(checkpointed)
+    scored = ClusteringEvaluator(featuresCol="_q_x", predictionCol="cluster", metricName="silhouette", distanceMeasure="squaredEuclidean")
+    rows = []
+    for k in ks:
+        centers = model_centers(fit_kmeans(valid, k, iterations, SEED))
+        grouped = assign(valid, centers).select(array_to_vector("features").alias("_q_x"), "cluster")
+        several = grouped.select("cluster").distinct().count() > 1
+        rows.append((k, cost(valid, centers), scored.evaluate(grouped) if several else 0.0))
+    best = max(rows, key=lambda r: (r[2], -r[0]))
+    return valid.sparkSession.createDataFrame([(*r, r is best) for r in rows], "k int, cost double, silhouette double, chosen boolean")
+
+
+def kmeans_choose_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Say which of 2 to 10 groups separates the valid points best."""
+    return compare_k(valid_points(points(spark, tables_dir))[0], range(2, 11))
+
+
 def fixed_centers(valid: DataFrame, k: int = 3) -> list[list[float]]:
     """The features of the k valid points with the lowest point_id, in that order."""
     return [[float(x) for x in r[0]] for r in valid.orderBy("point_id").select("features").limit(k).collect()]

@@ -83,6 +83,14 @@ def kafka_records_to_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/out")
 
 
+def chatter_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's chatter messages in sessions that end after 30 minutes of silence, late ones included."""
+    base = output_dir(spark, "chatter_sessions")
+    _replay(spark, tables_dir, "kafka_records", "timestamp",
+            lambda records: batches.run_message_landing(kafka_shaped(records), f"{base}/out", f"{base}/checkpoint", DRAIN))
+    return batches.user_sessions(spark.read.parquet(f"{base}/out"))
+
+
 def approx_distinct_keys_per_topic(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null keys (byte-wise) per topic."""
     return (table(spark, tables_dir, "kafka_records").groupBy("topic")
@@ -127,3 +135,12 @@ SELECT batch_start, seq, value FROM (
   FROM socket_lines)
 WHERE rn <= 10
 """
+
+CHATTER_USER_SESSIONS_SQL = """
+WITH messages AS (SELECT DISTINCT decode(key) AS "user", value, timestamp AS t
+                  FROM kafka_records WHERE topic = 'chatter' AND key IS NOT NULL),
+gaps AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY "user" ORDER BY t) > INTERVAL 30 MINUTE, false) AS opens FROM messages),
+numbered AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY "user" ORDER BY t) AS session FROM gaps)
+SELECT "user", min(t) AS session_start, max(t) AS session_end, count(*) AS messages
+FROM numbered GROUP BY "user", session
+"""

@@ -124,3 +124,29 @@ def run_landing(records: DataFrame, out: str, checkpoint: str, trigger: dict | N
     checkpoint make every record appear once, across stops and restarts."""
     return (landed_records(records).writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(**(trigger or {"processingTime": "1 second"})).start(out))
+
+
+def run_message_landing(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                        topic: str = "chatter") -> StreamingQuery:
+    """Land the sender, time and content digest of every message of one topic that has a key."""
+    sent = records.where((F.col("topic") == topic) & F.col("key").isNotNull())
+    messages = sent.select("key", F.sha2("value", 256).alias("digest"), F.col("timestamp").cast("timestamp").alias("timestamp"))
+    return (messages.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+            .outputMode("append").trigger(**(trigger or {"processingTime": "1 second"})).start(out))
+
+
+def user_sessions(messages: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's messages in sessions that end after ``gap_seconds`` of silence.
+
+    A message sent again (same key, digest and time) counts once; when it arrived doesn't matter.
+    Messages within one slot of ``gap_seconds`` always share a session, so they are combined before
+    a user's slots are put in order: a very busy user has one row for each slot."""
+    gap = gap_seconds * 1_000_000
+    at = F.unix_micros("timestamp")
+    slots = messages.distinct().groupBy(utf8("key").alias("user"), (at - F.pmod(at, F.lit(gap))).alias("slot")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n"))
+    by_time = Window.partitionBy("user").orderBy("slot")
+    silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
+    marked = slots.withColumn("opens", F.coalesce(silence > gap, F.lit(False)).cast("int"))
+    return marked.withColumn("session", F.sum("opens").over(by_time)).groupBy("user", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("messages")).drop("session")

@@ -31,6 +31,7 @@ WITH_SQL = [
     (corpus.udaf_key_reduce, corpus.UDAF_KEY_REDUCE_SQL),
     (corpus.partition_map, corpus.PARTITION_MAP_SQL),
     (corpus.corpus_file_stats, corpus.CORPUS_FILE_STATS_SQL),
+    (corpus.corpus_inverted_index, corpus.CORPUS_INVERTED_INDEX_SQL),
     (dictionary.dictionary_build, dictionary.DICTIONARY_BUILD_SQL),
     (dictionary.dictionary_extend, dictionary.DICTIONARY_EXTEND_SQL),
     (dictionary.dictionary_encode, dictionary.DICTIONARY_ENCODE_SQL),
@@ -64,6 +65,7 @@ WITH_SQL = [
     (news.news_top_terms, news.NEWS_TOP_TERMS_SQL),
     (streams.socket_batch_word_count, streams.SOCKET_BATCH_WORD_COUNT_SQL),
     (streams.socket_batch_preview, streams.SOCKET_BATCH_PREVIEW_SQL),
+    (streams.chatter_user_sessions, streams.CHATTER_USER_SESSIONS_SQL),
 ]
 
 
