@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -13,11 +14,14 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quarry.llm.batches import saved, schema_with, slices
 from quarry.session import table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: tiktoken fails on runs of white space that are much longer than this.
+LONG_RUN = 50_000
 
 
 def tokenizer_file() -> str:
@@ -26,16 +30,28 @@ def tokenizer_file() -> str:
 
 
 @lru_cache(2)
-def tokenizer(definition: str) -> tiktoken.Encoding:
-    """A byte-level BPE tokenizer from the text of a tokenizers JSON file.  Strings of special
-    tokens are ordinary text."""
+def encoder(definition: str) -> Callable[[str], list[int]]:
+    """What turns a text into ids, from the text of a tokenizers JSON file with a byte-level BPE.
+
+    Ids are those of the tokenizers library without special tokens around the text; an added token
+    within it gets its own id.  Texts without added tokens or very long white space go through
+    tiktoken, which gives the same ids in a fraction of the time."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     to_byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     read = json.loads(definition)
-    special = {t["content"] for t in read["added_tokens"]}
-    ranks = {bytes(map(to_byte.__getitem__, token)): i for token, i in read["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added = {t["content"] for t in read["added_tokens"]}
+    ranks = {bytes(map(to_byte.__getitem__, token)): i for token, i in read["model"]["vocab"].items() if token not in added}
+    fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    whole = Tokenizer.from_str(definition)
+    long_run = re.compile(rf"\s{{{LONG_RUN}}}")
+
+    def encode(text: str) -> list[int]:
+        if any(t in text for t in added) or (len(text) >= LONG_RUN and long_run.search(text)):
+            return whole.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def cuts(length: int, capacity: int) -> list[int]:
@@ -51,7 +67,7 @@ def piece_lengths(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id
     one piece that holds the end alone."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(vocabulary).encode_ordinary
+        encode = encoder(vocabulary)
         for batch in slices(batches, text):
             rows = []
             for doc, whole in zip(batch[key].to_pylist(), batch[text].to_pylist(), strict=True):
@@ -177,7 +193,7 @@ def packed_ids(docs: DataFrame, placed: DataFrame, vocabulary: str, end_id: int
     places = placed.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("piece", "start", "length", "sequence_id", "offset"))).alias("places"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids = tokenizer(vocabulary).encode_ordinary
+        to_ids = encoder(vocabulary)
         for batch in slices(batches, text):
             rows = []
             for doc, whole, its in zip(*(batch[c].to_pylist() for c in (key, text, "places")), strict=True):

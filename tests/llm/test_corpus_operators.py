@@ -103,6 +103,15 @@ def test_packed_sequences_hold_every_id_once(docs, nothing, texts):
     assert packing.pack(nothing, vocabulary).count() == 0
 
 
+def test_added_tokens_and_very_long_runs_get_the_ids_of_the_whole_tokenizer():
+    from tokenizers import Tokenizer
+    encode, tokenizer = packing.encoder(packing.read_vocabulary()), Tokenizer.from_file(packing.tokenizer_file())
+    assert encode("one<|endoftext|> two").count(50256) == 1
+    # Made-up texts: an added token within prose, and runs that no real text has.
+    for text in ("one<|endoftext|> two", "a" + " " * 1_200_000 + "b", "a" + "\n " * 600_000, "ab" * 200_000):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_near_groups_match_all_pairs(docs, nothing, texts):
     sets = []
     for t in texts:
