@@ -48,6 +48,16 @@ class Tree:
                 for i, d in enumerate(apart.tolist()):
                     heapq.heappush(queue, (d, int(a) + i))
 
+    def way(self, vector: np.ndarray, visits: int, held: dict[int, int], wanted: int) -> list[int]:
+        """The first ``visits`` leaves, and more until they hold ``wanted`` keys, of which each leaf has ``held``."""
+        way, found = [], 0
+        for leaf in self.leaves(vector):
+            if len(way) >= visits and found >= wanted:
+                break
+            way.append(leaf)
+            found += held.get(leaf, 0)
+        return way
+
 
 def nearest(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The number of each vector's nearest center."""
@@ -112,7 +122,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id
     A tree is fitted on about ``sample_rows`` vectors, and every vector is put into its leaf.
     Search visits the leaves that are nearest to the query.  How many is found on about
     ``trial_queries`` queries whose true neighbours are known from comparing them with every row:
-    visits widen until ``recall`` of those neighbours is reached.
+    visits widen until ``recall`` of those neighbours is reached.  A query whose leaves hold too few
+    keys for ``k`` neighbours goes on to further ones.
 
     Equal vectors are searched once, and of each only the ``k + 1`` smallest keys can be among the
     results, so many copies of one vector cost no more than one.  Vectors that are null, zero, hold
@@ -162,13 +173,15 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id
     while visits < leaves and (needed < visits).mean() < recall:
         visits = min(leaves, visits + 1 + visits // 8)
 
+    sizes = index.groupBy("leaf").agg(F.count("*").alias("vectors"), F.sum(F.size("ids")).alias("keys")).collect()
+    held_keys = {r.leaf: r["keys"] for r in sizes}
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ways = [[leaf for leaf, _ in zip(tree.leaves(x), range(visits), strict=False)] for x in stacked(batch["v"])]
+            ways = [tree.way(x, visits, held_keys, k + 1) for x in stacked(batch["v"])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ways, pa.list_(pa.int64()))], ["v", "q", "leaves"])
 
-    largest = index.groupBy("leaf").count().agg(F.max("count")).first()[0]
-    blocks = -(-largest // BLOCK_ROWS)
+    blocks = -(-max(r.vectors for r in sizes) // BLOCK_ROWS)
     routed = queries.mapInArrow(route, "v array<double>, q long, leaves array<long>").select("v", "q", F.explode("leaves").alias("leaf")).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     held = index.withColumn("block", F.pmod(F.xxhash64("v"), F.lit(blocks)).cast("int"))
 

@@ -177,6 +177,13 @@ def test_neighbours_of_copies_and_odd_vectors(spark):
     assert neighbours.search(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_an_outlier_alone_in_its_leaf_has_neighbours(spark):
+    df = spark.createDataFrame([(i, [i / 100, 1.0]) for i in range(100)] + [(100, [1e6, 1.0])], "vec_id long, embedding array<double>")
+    found = neighbours.search(df, F.lit(True), k=10, leaf_rows=100, branching=2)
+    assert {r.query_id: r["count"] for r in found.groupBy("query_id").count().collect()} == dict.fromkeys(range(101), 10)
+    assert [r.vec_id for r in found.where("query_id = 100").orderBy("rank").collect()] == list(range(99, 89, -1))
+
+
 def test_model_learns_from_context_and_counts_are_exact(spark, nothing):
     rng = random.Random(1)
     tongues = [[f"{c}{i}" for i in range(40)] for c in "xy"]
