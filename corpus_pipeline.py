@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import saved
 from quarry.llm.exact_dedup import add_to_index, new_index, text_digest
-from quarry.llm.language_id import UNKNOWN, fit_profiles, identify
+from quarry.llm.language_id import UNKNOWN, fit_profiles, identify, with_letters
 from quarry.llm.mixing import mix, word_count
 from quarry.llm.near_dedup import near_groups
 from quarry.llm.packing import pack, read_vocabulary
@@ -23,8 +23,13 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a letter."""
-    return identify(docs, fit_profiles(docs)).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Drop documents whose language can't be told: those without a letter.
+
+    If no document says its language, none can be learned, and all with a letter stay."""
+    profiles = fit_profiles(docs)
+    if not profiles.languages:
+        return with_letters(docs)
+    return identify(docs, profiles).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

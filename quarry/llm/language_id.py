@@ -119,6 +119,16 @@ def identify(docs: DataFrame, profiles: Profiles, text: str = "text") -> DataFra
     return docs.mapInArrow(predict, schema_with(docs, "lang_pred string, score double"))
 
 
+def with_letters(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows whose text has a letter."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            yield batch.filter(pa.array([any(map(str.isalpha, t or "")) for t in batch[text].to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def fold(key: str, folds: int) -> Column:
     """A row's fold, from its key alone."""
     return F.crc32(F.col(key).cast("string")) % folds

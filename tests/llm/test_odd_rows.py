@@ -60,6 +60,12 @@ def test_stages_keep_clean_rows_and_one_of_each_copy(spark, odd):
     assert ids(corpus_pipeline.source_mix(spark, twice, "")) == ["1", "1", "None"]
 
 
+def test_texts_without_any_known_language_stay(spark, odd):
+    docs = odd.select("doc_id", "text", F.lit(None).cast("string").alias("lang"), "source", "n_chars")
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted(str(r.doc_id) for r in kept) == sorted(str(r[0]) for r in ROWS if r[1])
+
+
 def test_stages_take_empty_tables(spark, odd):
     docs = odd.select("doc_id", "text", "lang", "source", "n_chars").limit(0)
     assert all(stage(spark, docs, "").count() == 0 for _, stage in corpus_pipeline.STAGES)
