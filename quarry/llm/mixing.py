@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from quarry.llm.batches import saved
 from quarry.session import table
 
-#: Two levels of bins that order documents by a seeded hash.
-BIN_BITS = 12
+#: Documents are ordered by a seeded hash of so many bits, and first cut by two levels of bins.
+PLACE_BITS, BIN_BITS = 48, 12
+#: So many documents of a group are then taken or left one by one in each turn.
+TURN = 2000
 
 
 def word_count(text: Column) -> Column:
@@ -81,6 +83,65 @@ def min_cost_flow(capacity: list[int], members: list[list[int]], quotas: list[in
             edges[e ^ 1][1] += most
 
 
+def of_groups(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows to what is known of their group of sources."""
+    return rows.join(groups.withColumnRenamed("sources", "_sources"), F.col("sources").eqNullSafe(F.col("_sources")), how).drop("_sources")
+
+
+def take(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``repeats`` to documents: ``times`` of their group in ``plan``, and once more for those
+    that share what is ``left``.
+
+    Goes through a group's documents by ``place`` and takes each that still fits: whole bins first,
+    then single documents until none fits.  Documents at one place (those that are equal in key)
+    are taken together."""
+    units = saved(sized.groupBy("sources", "place").agg(F.sum("size").alias("size"), F.count("*").alias("n")), "mix-units")
+    repeated = saved(units.where("n > 1").select(F.col("sources").alias("_s"), F.col("place").alias("_p"), F.col("size").alias("_whole")), "mix-repeated")
+    state = plan.where("left > 0").select("sources", "left", F.lit(0).cast("long").alias("first"), F.expr("cast(array() as array<struct<until: long, fits: long>>)").alias("cuts"))
+    for level in (1, 2):
+        shift = PLACE_BITS - level * BIN_BITS
+        end = F.col("first") + (1 << shift + BIN_BITS)
+        inside = of_groups(units.select("sources", "place", "size"), state.select("sources", "left", "first")).where((F.col("place") >= F.col("first")) & (F.col("place") < end) & (F.col("size") <= F.col("left")))
+        bins = inside.groupBy("sources", "left", F.shiftright("place", shift).alias("bin")).agg(F.sum("size").alias("n"))
+        upto = bins.withColumn("upto", F.sum("n").over(Window.partitionBy("sources").orderBy("bin")))
+        fits = F.col("upto") <= F.col("left")
+        found = upto.groupBy("sources").agg(F.max(F.when(fits, F.col("upto"))).alias("taken"), F.min(F.when(~fits, F.col("bin"))).alias("cut"))
+        until = F.coalesce(F.shiftleft("cut", shift), end)
+        cuts = F.concat("cuts", F.array(F.struct(until.alias("until"), F.col("left").alias("fits"))))
+        state = saved(of_groups(state, found, "left").select("sources", (F.col("left") - F.coalesce("taken", F.lit(0))).alias("left"), until.alias("first"), cuts.alias("cuts")), "mix-cuts")
+
+    picked = []
+    step = lambda a, x: F.when(x.size <= a.left, F.struct((a.left - x.size).alias("left"), F.concat(a.places, F.array(x.place)).alias("places"))).otherwise(a)
+    start = F.struct(F.col("left"), F.expr("cast(array() as array<long>)").alias("places"))
+    order = Window.partitionBy("sources").orderBy("place")
+    now = state.select("sources", "left", "first")
+    while True:
+        fitting = of_groups(units.select("sources", "place", "size"), now).where((F.col("place") >= F.col("first")) & F.col("size").between(F.lit(1), F.col("left")))
+        nearest = fitting.withColumn("n", F.row_number().over(order)).where(F.col("n") <= TURN).groupBy("sources", "left").agg(F.sort_array(F.collect_list(F.struct("place", "size"))).alias("next"))
+        turn = saved(nearest.select("sources", F.aggregate("next", start, step).alias("end"), (F.element_at("next", -1).place + 1).alias("first")), "mix-turn")
+        if turn.isEmpty():
+            break
+        picked.append(turn.select("sources", F.explode("end.places").alias("place")))
+        state = saved(of_groups(state.drop("first"), turn.select("sources", F.col("end.left").alias("_left"), "first"), "left").select("sources", F.coalesce("_left", "left").alias("left"), "first", "cuts"), "mix-state")
+        now = state.where("first is not null").select("sources", "left", "first")
+
+    cut = lambda size: F.exists("cuts", lambda c: (F.col("place") < c.until) & (size <= c.fits))
+    gap = F.col("size") - F.col("left")
+    over = of_groups(units.select("sources", "place", "size"), state.select("sources", "left", "cuts")).where((gap > 0) & (gap < F.col("left")) & ~cut(F.col("size")))
+    places = sized.select("sources", "place").limit(0)
+    for more in picked:
+        places = places.union(more)
+    at = [F.col("sources").eqNullSafe(F.col("_s")), F.col("place") == F.col("_p")]
+    named = lambda df: df.select(F.col("sources").alias("_s"), F.col("place").alias("_p"))
+    filler = over.join(named(places), at, "left_anti").groupBy("sources").agg(F.min(F.struct(gap.alias("gap"), "place")).place.alias("place"))
+    chosen = saved(places.union(filler), "mix-picked")
+    rows = sized.join(repeated, at, "left").withColumn("_whole", F.coalesce("_whole", "size")).drop("_s", "_p")
+    rows = rows.join(named(chosen).withColumn("_picked", F.lit(1)), at, "left").drop("_s", "_p")
+    rows = of_groups(of_groups(rows, plan), state.select("sources", "cuts"), "left")
+    more = F.col("_picked").isNotNull() | F.coalesce(cut(F.col("_whole")), F.lit(False))
+    return rows.withColumn("repeats", F.col("times") + more.cast("int"))
+
+
 def mix(docs: DataFrame, size: Column, sources: Column, weights: Sequence[float], max_repeats: int = 3,
         seed: int = 0, key: str = "doc_id", max_groups: int = 5000) -> DataFrame:
     """Choose how often each document is taken so that every source comes near its target.
@@ -88,14 +149,15 @@ def mix(docs: DataFrame, size: Column, sources: Column, weights: Sequence[float]
     ``sources`` is an array of the sources that a document belongs to; null or an empty array is a
     source of its own, named null.  Documents with the same sources form a group.  The driver gets
     one sum for each group (it fails over ``max_groups``) and solves the flow from groups to
-    sources.  A group's documents are all taken the same number of times; what is left goes to those
-    that come first by a hash of ``key`` and ``seed``, and to the one that fills the rest best.
+    sources.  A group's documents are all taken the same number of times.  What is left goes to those
+    that still fit, in the order of a hash of ``key`` and ``seed``, and last to the one that fills the
+    rest best.
 
     Returns ``key``, ``size``, ``repeats`` (0 to ``max_repeats``), ``sources``, ``source_sizes`` and
     ``targets`` (in that order).  Rows that are equal in ``key`` are taken equally often."""
     spark = docs.sparkSession
     own = F.when(F.size(sources) > 0, F.array_sort(F.array_distinct(sources))).otherwise(F.array(F.lit(None).cast("string")))
-    place = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 2 * BIN_BITS))
+    place = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << PLACE_BITS))
     sized = saved(docs.select(F.col(key).alias("id"), size.cast("long").alias("size"), own.alias("sources"), place.alias("place")), "document-sizes")
     groups = sized.groupBy("sources").agg(F.sum("size").alias("total")).orderBy("sources").limit(max_groups + 1).collect()
     if len(groups) > max_groups:
@@ -108,23 +170,8 @@ def mix(docs: DataFrame, size: Column, sources: Column, weights: Sequence[float]
     wanted = targets(sizes, weights, max_repeats)
     taken = min_cost_flow([g.total for g in groups], [[names.index(s) for s in g.sources] for g in groups], [round(wanted[s]) for s in names], max_repeats)
     plans = [(g.sources, [sizes[s] for s in g.sources], [wanted[s] for s in g.sources], *divmod(t, max(1, g.total))) for g, t in zip(groups, taken, strict=True)]
-    plan = spark.createDataFrame(plans, "sources array<string>, source_sizes array<long>, targets array<double>, times long, left long").withColumn("first", F.lit(0).cast("long"))
-    joined = lambda: sized.join(F.broadcast(plan), sized.sources.eqNullSafe(plan.sources)).drop(plan.sources)
-    for shift in (BIN_BITS, 0):
-        # the last bin that still fits whole ends where the next level begins
-        inside = joined().where(F.col("place") >= F.col("first")).where(F.lit(shift > 0) | (F.col("place") < F.col("first") + (1 << BIN_BITS)))
-        bins = inside.groupBy("sources", "left", F.shiftright("place", shift).alias("bin")).agg(F.sum("size").alias("n"))
-        upto = F.sum("n").over(Window.partitionBy("sources").orderBy("bin"))
-        cut = bins.withColumn("upto", upto).where("upto > left").groupBy("sources").agg(F.min_by(F.struct("bin", F.expr("left - upto + n").alias("rest")), "bin").alias("cut"))
-        found = {tuple(r.sources): r.cut for r in cut.collect()}
-        plans = [(*r[:4], c.rest, c.bin << shift) if (c := found.get(tuple(r.sources))) else tuple(r) for r in plan.collect()]
-        plan = spark.createDataFrame(plans, plan.schema)
-    gap = F.abs(F.col("size") - F.col("left"))
-    filler = joined().where((F.col("place") >= F.col("first")) & (gap < F.col("left"))).groupBy("sources").agg(F.min(F.struct(gap, "place", "id")).alias("best"))
-    fill = {tuple(r.sources): r.best.id for r in filler.collect()}
-    plan = spark.createDataFrame([(*r, fill.get(tuple(r.sources))) for r in plan.collect()], plan.schema.add("filler", sized.schema["id"].dataType))
-    more = (F.col("place") < F.col("first")) | F.coalesce(F.col("id") == F.col("filler"), F.lit(False))
-    return joined().select(F.col("id").alias(key), "size", (F.col("times") + more.cast("int")).alias("repeats"), "sources", "source_sizes", "targets")
+    plan = spark.createDataFrame(plans, "sources array<string>, source_sizes array<long>, targets array<double>, times long, left long")
+    return take(sized, plan).withColumnRenamed("id", key).select(key, "size", "repeats", "sources", "source_sizes", "targets")
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -163,6 +163,15 @@ def test_mix_reaches_targets_and_serves_overlapping_sources(spark, docs, nothing
     assert mixing.mix(nothing, F.lit(1), F.array("source"), (1,)).count() == 0
 
 
+def test_mix_takes_documents_that_fit_beside_a_very_long_one(spark):
+    rows = spark.createDataFrame([(i, 300 if i % 201 else 100_000, [f"s{i // 201}"]) for i in range(8 * 201)], "doc_id long, size long, s array<string>")
+    mixed = mixing.mix(rows, F.col("size"), F.col("s"), (58, 262))
+    taken = {r.s: (r.target, r.n) for r in mixed.groupBy(F.col("sources")[0].alias("s")).agg(F.sum(F.col("size") * F.col("repeats")).alias("n"), F.first("targets")[0].alias("target")).collect()}
+    small = {s: n for s, (target, n) in taken.items() if target < 60_000}
+    assert sorted(small) == ["s0", "s2", "s4", "s6"]
+    assert all(abs(n - 58_000) <= 300 for n in small.values()), taken
+
+
 def test_neighbours_of_copies_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = [*rng.normal(size=(300, 8)).tolist(), *[[1.0] * 8] * 40, None, [0.0] * 8, [float("nan")] * 8, [1.0, None] * 4]
