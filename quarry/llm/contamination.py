@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from quarry.llm.batches import saved
 from quarry.session import table
 
-#: A word is a run of letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What separates words: all of ASCII but letters and digits.
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def plain(text: Column) -> Column:
-    """A text with A-Z in lower case; null counts as empty."""
-    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+def word_hashes(text: Column) -> Column:
+    """The hash of each word of a text, in order, with A-Z in lower case; null has no words."""
+    plain = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_remove(F.transform(F.split(plain, GAP), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
 
 
-def word_hashes(text: Column) -> Column:
-    """The hash of each word of a text, in order."""
-    return F.transform(F.regexp_extract_all(plain(text), F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word))
+def word_count(text: Column) -> Column:
+    """The number of words of a text."""
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")).cast("long")
 
 
 def shortest_gram(span: int) -> int:
@@ -108,9 +109,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, text: s
     lists = texts.select("all_items").distinct().select("all_items", F.explode("all_items").alias("items")).join(members, "items").groupBy("all_items").agg(
         F.count_distinct("item").alias("n_items"), F.sha2(F.array_join(names, ","), 256).alias("items_sha256"))
     answers = saved(texts.join(lists, "all_items", "left").drop("all_items").join(words, "digest"), "contaminated-texts")
-    n_words = F.regexp_count(plain(F.col(text)), F.lit(WORD)).cast("long").alias("n_words")
     zero = F.lit(0).cast("long")
-    return docs.select(F.col(key).alias(key), digest, n_words).join(answers, "digest", "left").select(
+    return docs.select(F.col(key).alias(key), digest, word_count(F.col(text)).alias("n_words")).join(answers, "digest", "left").select(
         key, "n_words", F.coalesce("n_hit", zero).alias("n_hit"), F.coalesce("n_items", zero).alias("n_items"),
         F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"))
 
