@@ -31,7 +31,7 @@ def parse_sparse_lines(df: DataFrame, key: str = "line_id", text: str = "value",
     line = F.trim(F.col(text))
     parts = F.split(line, " +")
     items = F.slice(parts, 2, F.size(parts))
-    side = lambda i: F.transform(items, lambda x: F.split(x, ":")[i])
+    side = lambda i: F.transform(items, lambda x: F.get(F.split(x, ":"), F.lit(i)))
     parsed = df.where(line != "").select(
         key, F.col(text).alias("_q_text"),
         F.when(parts[0].rlike(f"^{NUMBER}$"), parts[0].try_cast("double")).alias("label"),

@@ -47,18 +47,19 @@ def test_write_lines_refuses_existing_folder(spark, scratch):
 
 # Made-up sparse lines for the test, including malformed ones.
 SVM = [(1, "1 1:5 3:7"), (2, "0  2:1   600:255  "), (3, ""), (4, "1 3:1 2:4"), (5, "x 1:1"),
-       (6, "1 0:3"), (7, "0 4: 5"), (8, "1.0"), (9, "   "), (10, "0.0 10:2.5")]
+       (6, "1 0:3"), (7, "0 4: 5"), (11, "1 7"), (8, "1.0"), (9, "   "), (10, "0.0 10:2.5")]
 
 
-def test_parse_sparse_lines(spark):
-    good, bad = parse_sparse_lines(spark.createDataFrame(SVM, "line_id long, value string"))
+@pytest.mark.parametrize("materialize", [False, True])
+def test_parse_sparse_lines(spark, materialize):
+    good, bad = parse_sparse_lines(spark.createDataFrame(SVM, "line_id long, value string"), materialize=materialize)
     g = {r.line_id: (r.label, r.indices, r.values) for r in good.collect()}
     b = {r.line_id: r.reason for r in bad.collect()}
     assert g[1] == (1.0, [0, 2], [5.0, 7.0])
     assert g[2] == (0.0, [1, 599], [1.0, 255.0])
     assert g[8] == (1.0, [], [])
     assert g[10] == (0.0, [9], [2.5])
-    assert set(b) == {4, 5, 6, 7}
+    assert set(b) == {4, 5, 6, 7, 11}
     assert "ascending" in b[4] and "below 1" in b[6]
     assert 3 not in g and 9 not in g and 3 not in b
 
