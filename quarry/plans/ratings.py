@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.recommend import fit_als, predict_pairs
+from quarry.operators.recommend import fit_als, predict_pairs, recommend_unrated
 from quarry.operators.regression import mean_squared_error
 from quarry.session import checkpointed, output_dir, table
 
@@ -50,6 +50,13 @@ def als_predict_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict_pairs(model, pairs).select("user", "item", "prediction")
 
 
+def user_item_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every user the ``k`` items they haven't rated that the rank-10 factor model scores highest."""
+    train = training_ratings(ratings(spark, tables_dir)).transform(checkpointed)
+    model = fit_als(train, seed=SEED)
+    return recommend_unrated(model.userFactors, model.itemFactors, train.select("user", "item"), k)
+
+
 def latest_per_pair(df: DataFrame) -> DataFrame:
     """Per (user, item): the rating of the latest row (null rated_at is earliest; ties go to
     the larger rating_id).  Partial aggregation keeps a hot user cheap."""
