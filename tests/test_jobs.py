@@ -63,6 +63,7 @@ WITH_SQL = [
     (news.news_idf_weights, news.NEWS_IDF_WEIGHTS_SQL),
     (news.news_tfidf, news.NEWS_TFIDF_SQL),
     (news.news_top_terms, news.NEWS_TOP_TERMS_SQL),
+    (news.news_related_articles, news.NEWS_RELATED_ARTICLES_SQL),
     (streams.socket_batch_word_count, streams.SOCKET_BATCH_WORD_COUNT_SQL),
     (streams.socket_batch_preview, streams.SOCKET_BATCH_PREVIEW_SQL),
     (streams.chatter_user_sessions, streams.CHATTER_USER_SESSIONS_SQL),
