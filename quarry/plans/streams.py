@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.session import output_dir, table
 from quarry.sources.streams import kafka_shaped, read_kafka, read_socket, replay_table
-from quarry.streaming import batches
+from quarry.streaming import batches, telemetry
 
 DRAIN = {"availableNow": True}
 
@@ -91,6 +91,14 @@ def chatter_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batches.user_sessions(spark.read.parquet(f"{base}/out"))
 
 
+def telemetry_hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, temperatures and faults of every device and hour, late records included and retries once."""
+    base = output_dir(spark, "telemetry_report")
+    _replay(spark, tables_dir, "kafka_records", "timestamp",
+            lambda records: telemetry.run_hourly_report(kafka_shaped(records), f"{base}/out", f"{base}/checkpoint", DRAIN))
+    return telemetry.hourly_report(spark.read.schema(telemetry.HOURS).parquet(f"{base}/out/hours"))
+
+
 def approx_distinct_keys_per_topic(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null keys (byte-wise) per topic."""
     return (table(spark, tables_dir, "kafka_records").groupBy("topic")
@@ -144,3 +152,14 @@ numbered AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY "user" ORDER BY t)
 SELECT "user", min(t) AS session_start, max(t) AS session_end, count(*) AS messages
 FROM numbered GROUP BY "user", session
 """
+
+TELEMETRY_HOURLY_REPORT_SQL = """
+WITH records AS (SELECT DISTINCT key, value, timestamp, try_cast(decode(value) AS JSON) AS j FROM kafka_records
+                 WHERE topic = 'telemetry' AND json_valid(decode(value))),
+good AS (SELECT timestamp AS t, j->>'device' AS device, try_cast(j->>'temp' AS DOUBLE) AS temp, lower(j->>'status') = 'fault' AS fault
+         FROM records WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.device') = 'VARCHAR'
+           AND coalesce(json_type(j, '$.temp'), 'NULL') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT'))
+SELECT device, to_timestamp(CAST(floor(epoch(t) / 3600) * 3600 AS BIGINT)) AS hour_start, count(*) AS readings,
+       avg(temp) AS mean_temp, max(temp) AS max_temp, count_if(fault) AS faults
+FROM good GROUP BY 1, 2
+"""

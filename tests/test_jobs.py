@@ -66,6 +66,7 @@ WITH_SQL = [
     (news.news_related_articles, news.NEWS_RELATED_ARTICLES_SQL),
     (streams.socket_batch_word_count, streams.SOCKET_BATCH_WORD_COUNT_SQL),
     (streams.socket_batch_preview, streams.SOCKET_BATCH_PREVIEW_SQL),
+    (streams.telemetry_hourly_report, streams.TELEMETRY_HOURLY_REPORT_SQL),
     (streams.chatter_user_sessions, streams.CHATTER_USER_SESSIONS_SQL),
 ]
 
