@@ -3,7 +3,7 @@ models, and naive Bayes over price classes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.bayes import accuracy, fit_bayes, predict_bayes
@@ -16,6 +16,7 @@ BAYES_FEATURES = ["quota", "bidders"]
 LABEL = "lowest_price"
 MONTH_PATTERN = r"^(\d+)年(\d+)$"
 TIME_PATTERN = r"^(\d+):(\d+):(\d+)$"
+CLOCK_PATTERN = r"^([01]?\d|2[0-3]):([0-5]\d):([0-5]\d)$"
 RANK_PATTERN = r"^第(\d+)$"
 
 
@@ -98,6 +99,38 @@ def auction_lasso_price(spark: SparkSession, tables_dir: str, penalty: float = 0
                                  "rows long, w_quota double, w_bidders double, w_warning_price double, mse double")
 
 
+def monthly_rounds(df: DataFrame) -> DataFrame:
+    """One round for each site and month, the one with the largest round_id, with ``number``, which counts
+    months through the years, and ``following``, the lowest price in the next calendar month if there was a round."""
+    number = F.col("year").cast("long") * 12 + F.col("month_no") - 1
+    counted = parse_fields(df).where("year is not null and month_no between 1 and 12").withColumn("number", number).groupBy("site", "number").agg(
+        F.max_by(F.struct(*FEATURES, LABEL, "cutoff_time"), "round_id").alias("r")).select("site", "number", "r.*")
+    by_month = Window.partitionBy("site").orderBy("number")
+    following = F.when(F.lead("number").over(by_month) == F.col("number") + 1, F.lead(LABEL).over(by_month))
+    return counted.withColumn("following", following)
+
+
+def auction_next_round_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every site when to bid, and at what price, in the month after its latest complete round.
+
+    One least-squares model for all sites predicts a month's lowest price from the round of the month
+    before.  Without any two successive months to learn from, the price is null."""
+    counted = monthly_rounds(rounds(spark, tables_dir)).transform(checkpointed)
+    known = [*FEATURES, LABEL]
+    complete = training_rounds(counted)
+    pairs = complete.where("following is not null")
+    latest = complete.groupBy("site").agg(F.max_by(F.struct("number", *known), "number").alias("r")).select("site", "r.*")
+    if pairs.isEmpty():
+        advised = latest.withColumn("price", F.lit(None).cast("double"))
+    else:
+        advised = predict_linear(fit_least_squares(pairs, known, "following"), latest, known, "price")
+    clock = lambda i: F.regexp_extract("cutoff_time", CLOCK_PATTERN, i).try_cast("int")
+    times = counted.groupBy("site").agg(F.avg(clock(1) * 3600 + clock(2) * 60 + clock(3)).alias("bid_second"))
+    after = F.col("number") + 1
+    month = F.concat(F.floor(after / 12).cast("string"), F.lit("年"), (F.pmod(after, F.lit(12)) + 1).cast("string"))
+    return advised.join(times, "site").select("site", month.alias("month"), "price", "bid_second")
+
+
 def auction_price_class_bayes(spark: SparkSession, tables_dir: str, seed: int = 11) -> DataFrame:
     """Each distinct lowest price is a class predicted from (quota, bidders) by naive Bayes
     fitted on a seeded 70%; accuracy on the other 30%."""
