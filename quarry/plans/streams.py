@@ -45,7 +45,7 @@ def socket_batch_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = output_dir(spark, "socket_word_count")
     _replay(spark, tables_dir, "socket_lines", "received_at",
             lambda lines: batches.run_batch_word_count(lines, f"{base}/out", f"{base}/checkpoint", DRAIN))
-    outputs = spark.read.schema("batch_start timestamp, word string, count long").parquet(f"{base}/out")
+    outputs = spark.read.schema("batch_start timestamp, words array<struct<word:string,count:long>>").parquet(f"{base}/out")
     return batches.merge_window_counts(outputs)
 
 

@@ -42,21 +42,18 @@ def batch_word_counts(lines: DataFrame) -> DataFrame:
 
 
 def run_batch_word_count(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Counts that start over in every 10-second window, with one output for each: a folder named
-    by the window's start in epoch seconds, inside that of the micro-batch that brought the lines."""
+    """Counts that start over in every 10-second window, with one output for each: a record that holds the
+    window's start and all its words with their counts, in the folder of the micro-batch that brought the lines."""
 
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    def outputs(batch: DataFrame) -> DataFrame:
+        return batch_word_counts(batch).groupBy("batch_start").agg(F.collect_list(F.struct("word", "count")).alias("words"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch_word_counts(batch).repartition(tasks, "batch_start").withColumn("window", F.unix_seconds("batch_start"))
-        counts.write.mode("overwrite").partitionBy("window").parquet(f"{out}/batch_id={batch_id}")
-
-    return _start(lines, write, checkpoint, trigger or {"processingTime": "10 seconds"})
+    return _start(lines, _batch_writer(out, outputs), checkpoint, trigger or {"processingTime": "10 seconds"})
 
 
 def merge_window_counts(outputs: DataFrame) -> DataFrame:
-    """Combine per-batch outputs; a window split across two micro-batches is summed."""
-    return outputs.groupBy("batch_start", "word").agg(F.sum("count").cast("long").alias("count"))
+    """One row per window and word; a window split across two micro-batches is summed."""
+    return outputs.select("batch_start", F.inline("words")).groupBy("batch_start", "word").agg(F.sum("count").cast("long").alias("count"))
 
 
 def first_lines(lines: DataFrame, n: int = 10, order: str = "seq") -> DataFrame:

@@ -151,5 +151,5 @@ def test_stored_tables_are_replayed_with_a_restart(spark, scratch):
         assert job(spark, scratch).count() > 0
         assert len(folders(name, "checkpoint/commits/[0-9]*") - before) >= 2
     starts = {start for start, _ in expected_counts(rows)}
-    windows = {path.rpartition("=")[2] for path in folders("socket_word_count", "out/batch_id=*/window=*")}
-    assert {str(int(s.replace(tzinfo=datetime.timezone.utc).timestamp())) for s in starts} <= windows
+    outputs = [[r.batch_start for r in spark.read.parquet(f).collect()] for f in folders("socket_word_count", "out/batch_id=*")]
+    assert all(len(set(batch)) == len(batch) for batch in outputs) and starts <= {start for batch in outputs for start in batch}
