@@ -65,18 +65,62 @@ def sign(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(measure, "id long, n long, d1 long, d2 long, posts array<long>")
 
 
+def collisions(lists: DataFrame, matches: int) -> DataFrame:
+    """Pairs of documents in one list whose signatures agree in at least ``matches`` coordinates: ``a``, ``b``.
+
+    ``lists`` has the columns ``list``, ``id`` and ``posts``.  Of documents that all agree, only enough
+    pairs are given to connect them."""
+
+    def compare(lists: np.ndarray, ids: np.ndarray, signatures: np.ndarray) -> pa.RecordBatch:
+        root, found, rows, step = np.arange(len(ids)), [], np.arange(len(ids)), 0
+        while len(rows):
+            step += 1
+            rows = rows[rows + step < len(ids)]
+            rows = rows[lists[rows] == lists[rows + step]]
+            apart = rows[root[rows] != root[rows + step]]
+            alike = apart[(signatures[apart] == signatures[apart + step]).sum(axis=1) >= matches]
+            found.append(np.stack([ids[alike], ids[alike + step]]))
+            for i in alike:
+                a, b = i, i + step
+                while root[a] != a:
+                    a = root[a]
+                while root[b] != b:
+                    b = root[b]
+                root[max(a, b)] = min(a, b)
+            while len(alike) and (root[root] != root).any():
+                root = root[root]
+        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, COORDINATES), np.int64)]
+        for batch in batches:
+            own = batch["list"].to_numpy(), batch["id"].to_numpy(), batch["posts"].flatten().to_numpy().reshape(len(batch), -1)
+            held = [np.concatenate(c) for c in zip(held, own, strict=True)] if len(batch) else held
+            whole = np.searchsorted(held[0], held[0][-1:])[0] if len(held[0]) else 0
+            yield compare(*(c[:whole] for c in held))
+            held = [c[whole:] for c in held]
+        yield compare(*held)
+
+    return lists.select("list", "id", "posts").repartition("list").sortWithinPartitions("list").mapInArrow(run, "a long, b long")
+
+
 def families(classes: DataFrame, matches: int) -> DataFrame:
-    """Put documents together that may share ``matches`` coordinates: ``node`` and ``root``.
+    """Put documents together whose signatures share ``matches`` coordinates: ``node`` and ``root``.
 
     Documents are posted under each coordinate and value.  Posts that stand alone match nothing, and
     a document with fewer than ``matches`` others is skipped.  Two documents with enough matches
-    share one of the rarest posts of each, all but ``matches - 1``; only these lists are merged."""
+    share one of the rarest posts of each, all but ``matches - 1``; only in these lists are collisions
+    counted.  A long list is compared in blocks, each two of them in one task."""
     posts = classes.select("id", F.posexplode("posts").alias("i", "value")).select("id", F.xxhash64("i", "value").alias("post"))
     shared = posts.groupBy("post").agg(F.count("*").alias("n")).where("n > 1")
     own = posts.join(shared, "post").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "post"))).alias("own")).where(F.size("own") >= matches)
     prefix = saved(own.select("id", F.explode(F.expr(f"slice(own, 1, size(own) - {matches - 1})")).alias("p")).select("id", "p.post"), "posts")
-    first = prefix.groupBy("post").agg(F.min("id").alias("first"))
-    return connected_components(prefix.join(first, "post").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    blocks = prefix.groupBy("post").agg(F.count("*").alias("n")).where("n > 1").select("post", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = prefix.join(blocks, "post").select("id", "post", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    lists = dealt.select("id", F.xxhash64("post", F.least("block", "other"), F.greatest("block", "other")).alias("list"))
+    return connected_components(saved(collisions(lists.join(classes, "id"), matches), "collisions"))
 
 
 def overlaps(sets: list[np.ndarray], chunk: int = 4096) -> np.ndarray:
@@ -122,7 +166,8 @@ def near_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, text
     Two documents are linked if their shingle sets have a Jaccard similarity of at least ``percent``
     in a hundred.  Documents with equal sets count as one until the end.  Those that may be linked
     are brought together by their signatures, and links are confirmed on full sets, in blocks, so
-    that a group of any size is spread over tasks.
+    that a group of any size is spread over tasks.  A pair at the very limit is missed by its signatures
+    with a chance of up to one in a million; pairs that are more alike are missed far less often.
 
     Returns ``key``, ``n_shingles``, ``component_id`` (the smallest key reachable) and ``kept`` (that
     is the row itself).  A text that is null or has no words is linked with nothing.  A row without

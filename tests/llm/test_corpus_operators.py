@@ -112,6 +112,18 @@ def test_added_tokens_and_very_long_runs_get_the_ids_of_the_whole_tokenizer():
         assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_shared_wording_alone_puts_no_documents_together(spark):
+    # Made-up texts that draw most of their passages from a common stock, as real prose draws on set phrases.
+    rng = random.Random(9)
+    stock = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(300)]
+    prose = [" ".join(rng.choices(stock, k=30) + [str(rng.random()) for _ in range(40)]) for _ in range(300)]
+    prose += [f"{t} end" for t in prose[:150]] + [f"start {prose[0]} {i}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(prose)), "id long, text string")
+    signed = near_dedup.sign(docs, 3).cache()
+    pairs = near_dedup.families(signed.select("id", "posts"), near_dedup.least_matches(0.85)).collect()
+    assert {(r.node, r.root) for r in pairs} == {(300 + i, i) for i in range(150)} | {(450 + i, 0) for i in range(40)}
+
+
 def test_near_groups_match_all_pairs(docs, nothing, texts):
     sets = []
     for t in texts:
