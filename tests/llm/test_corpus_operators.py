@@ -164,7 +164,9 @@ def test_archives_round_trip(spark):
 
 
 def test_mix_reaches_targets_and_serves_overlapping_sources(spark, docs, nothing):
-    assert mixing.targets({"a": 10, "b": 1000, None: 500}, (5, 2, 1), 3) == {"a": 30.0, "b": pytest.approx(1480 * 2 / 3), None: pytest.approx(1480 / 3)}
+    sizes = spark.createDataFrame([("b", 1000), (None, 500), ("a", 10)], "source string, size long")
+    wanted = {r.source: r.target for r in mixing.targets(sizes, (5, 2, 1), 3).collect()}
+    assert wanted == {"a": 30.0, "b": pytest.approx(1480 * 2 / 3), None: pytest.approx(1480 / 3)}
     assert mixing.min_cost_flow([10, 10], [[0], [0, 1]], [20, 10], 3) in ([10, 20], [15, 15], [20, 10])
     rows = spark.range(2000).select(F.col("id").alias("doc_id"), (F.col("id") % 50 + 1).alias("size"), F.when(F.col("id") % 3 == 0, F.array(F.lit("a"), F.lit("b"))).otherwise(F.array(F.lit("b"))).alias("s"))
     mixed = mixing.mix(rows, F.col("size"), F.col("s"), (1,))
@@ -182,6 +184,27 @@ def test_mix_takes_documents_that_fit_beside_a_very_long_one(spark):
     small = {s: n for s, (target, n) in taken.items() if target < 60_000}
     assert sorted(small) == ["s0", "s2", "s4", "s6"]
     assert all(abs(n - 58_000) <= 300 for n in small.values()), taken
+    assert all(abs(n - target) <= 300 for target, n in taken.values()), taken
+
+
+def shares(sizes, weights, most):
+    """Targets by filling up one source after the other, the one with the least size for its weight first."""
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sorted(sizes))}
+    left, open_, out = sum(sizes.values()), sum(weight.values()), {}
+    for s in sorted(sizes, key=lambda s: sizes[s] / weight[s]):
+        out[s] = min(most * sizes[s], left * weight[s] / open_)
+        left, open_ = left - out[s], open_ - weight[s]
+    return out
+
+
+def test_thousands_of_sources_reach_their_targets(spark):
+    rows = spark.range(60_000).select(F.col("id").alias("doc_id"), (F.col("id") % 97).alias("size"), F.array(F.concat(F.lit("s"), F.pmod(F.xxhash64("id"), F.lit(6000)))).alias("s"))
+    mixed = mixing.mix(rows, F.col("size"), F.col("s"), (5, 2, 1)).withColumn("s", F.col("sources")[0])
+    found = mixed.groupBy("s").agg(F.sum("size").alias("size"), F.sum(F.col("size") * F.col("repeats")).alias("n"), F.max("repeats").alias("most"), F.max(F.col("targets")[0]).alias("target")).collect()
+    wanted = shares({r.s: r["size"] for r in found}, (5, 2, 1), 3)
+    assert len(found) > 5900 and max(r.most for r in found) == 3
+    assert all(r.target == pytest.approx(wanted[r.s]) for r in found)
+    assert all(abs(r.n - r.target) <= 49 for r in found)  # half of the longest document
 
 
 def test_neighbours_of_copies_and_odd_vectors(spark):
