@@ -21,6 +21,8 @@ from quarry.session import table
 GRAM = 4
 ODD = mix(np.arange(1, GRAM + 1)) | np.uint64(1)
 COMMON = np.uint64(1 << 63)
+#: A document's key and a hash of its text, which tells rows with one key apart.
+Doc = tuple[int, int]
 
 
 def gram_hashes(hashes: np.ndarray) -> np.ndarray:
@@ -94,7 +96,7 @@ def shared_minimisers(docs: DataFrame, text: str, key: str, width: int, common:
     return bit_filter(found.select("least"), bits)
 
 
-def repeated_spans(group: list[tuple[str, int, int]], width: int) -> Iterator[tuple[int, int, int]]:
+def repeated_spans(group: list[tuple[str, Doc, int]], width: int) -> Iterator[tuple[Doc, int, int]]:
     """What to remove of one bucket's packed strings, which are sorted: document, first word, end.
 
     Each is (packed words, document, first word).  A string that an earlier document has goes
@@ -103,11 +105,11 @@ def repeated_spans(group: list[tuple[str, int, int]], width: int) -> Iterator[tu
     for packed, same in groupby(group, key=lambda r: r[0]):
         same = list(same)
         for _, doc, start in same:
-            if doc > same[0][1]:
+            if doc[0] > same[0][1][0]:
                 yield doc, start, start + packed.count(" ") + 1
             else:
                 firsts.append((packed, doc, start))
-    if len({doc for _, doc, _ in firsts}) < 2:
+    if len({doc[0] for _, doc, _ in firsts}) < 2:
         return
     windows = []
     for packed, doc, start in firsts:
@@ -116,7 +118,7 @@ def repeated_spans(group: list[tuple[str, int, int]], width: int) -> Iterator[tu
     windows.sort()
     for _, same in groupby(windows, key=lambda r: r[0]):
         _, first, _ = next(same)
-        yield from ((doc, start, start + width) for _, doc, start in same if doc > first)
+        yield from ((doc, start, start + width) for _, doc, start in same if doc[0] > first[0])
 
 
 def find_repeats(docs: DataFrame, width: int, text: str, key: str, sample_docs: int, filter_bits: int) -> DataFrame:
@@ -141,21 +143,22 @@ def find_repeats(docs: DataFrame, width: int, text: str, key: str, sample_docs:
             settled = owner > first[same]
             bucket = np.where(settled, mix(owner) >> np.uint64(1), least).view(np.int64)
             packed = pc.if_else(pa.array(settled), pa.scalar(None, pa.string()), packed)
-            yield pa.RecordBatch.from_arrays([pa.array(bucket), packed, pa.array(owner), pa.array(start - bounds[row]), pa.array(length)], ["bucket", "packed", "id", "start", "n"])
+            columns = [pa.array(bucket), packed, pa.array(owner), pa.array(batch["version"].to_numpy()[row]), pa.array(start - bounds[row]), pa.array(length)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "packed", "id", "version", "start", "n"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for batch in batches:
                 yield from zip(*(c.to_pylist() for c in batch.columns), strict=True)
 
-        out: list[tuple[int, int, int]] = []
+        out: list[tuple[Doc, int, int]] = []
         for _, group in groupby(rows(), key=lambda r: r[0]):
             travelled = []
-            for _, packed, doc, start, n in group:
+            for _, packed, key, version, start, n in group:
                 if packed is None:
-                    out.append((doc, start, start + n))
+                    out.append(((key, version), start, start + n))
                 else:
-                    travelled.append((packed, doc, start))
+                    travelled.append((packed, (key, version), start))
             out += repeated_spans(travelled, width)
             if len(out) > 50_000:
                 yield spans(out)
@@ -163,20 +166,21 @@ def find_repeats(docs: DataFrame, width: int, text: str, key: str, sample_docs:
         if out:
             yield spans(out)
 
-    dealt = docs.mapInArrow(deal, "bucket long, packed string, id long, start long, n long")
-    buckets = dealt.repartition("bucket").sortWithinPartitions("bucket", "packed", "id", "start")
-    return buckets.mapInArrow(settle, "id long, start long, stop long").groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    dealt = docs.mapInArrow(deal, "bucket long, packed string, id long, version long, start long, n long")
+    buckets = dealt.repartition("bucket").sortWithinPartitions("bucket", "packed", "id", "version", "start")
+    return buckets.mapInArrow(settle, "id long, version long, start long, stop long").groupBy("id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
-def spans(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
+def spans(found: list[tuple[Doc, int, int]]) -> pa.RecordBatch:
     """Spans of documents, joined where they overlap."""
-    out: list[list[int]] = []
+    out: list[list] = []
     for doc, start, stop in sorted(found):
         if out and out[-1][0] == doc and start <= out[-1][2]:
             out[-1][2] = max(stop, out[-1][2])
         else:
             out.append([doc, start, stop])
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out, strict=True)], ["id", "start", "stop"])
+    columns = zip(*((*doc, start, stop) for doc, start, stop in out), strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "version", "start", "stop"])
 
 
 def remove_repeats(docs: DataFrame, width: int = 50, text: str = "text", key: str = "doc_id", sample_docs: int = 3000, filter_bits: int = 27) -> DataFrame:
@@ -184,8 +188,9 @@ def remove_repeats(docs: DataFrame, width: int = 50, text: str = "text", key: st
 
     Words are what stands between ASCII white space.  Windows are judged on the texts as given, not on
     what is left of them.  Returns ``key``, ``n_words``, ``n_removed`` and ``kept_text``: the words that
-    stay, with one space between.  A null text has no words.  A row without a key loses nothing."""
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    stay, with one space between.  A null text has no words.  A row without a key loses nothing, and
+    texts that share a key lose nothing to each other."""
+    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("version"))
     found = find_repeats(docs.where("id is not null"), width, "text", "id", sample_docs, filter_bits)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +206,7 @@ def remove_repeats(docs: DataFrame, width: int = 50, text: str = "text", key: st
             texts = joined(ids[kept], distinct, before[:-1], np.diff(before))
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(np.diff(bounds)), pa.array(np.diff(bounds) - np.diff(before)), texts], [key, "n_words", "n_removed", "kept_text"])
 
-    return docs.join(found, "id", "left").mapInArrow(cut, f"`{key}` long, n_words long, n_removed long, kept_text string")
+    return docs.join(found, ["id", "version"], "left").mapInArrow(cut, f"`{key}` long, n_words long, n_removed long, kept_text string")
 
 
 def document_passages(spark: SparkSession, tables: str) -> DataFrame:

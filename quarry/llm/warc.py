@@ -21,11 +21,11 @@ CAPTURES = "page_id long, url string, url_key string, captured_at string, record
 BATCH_ROWS = 10_000
 
 
-def revisits(pages: DataFrame, payload: Column, key: str, least_bytes: int) -> DataFrame:
-    """Pages whose payload another page with a larger key also has, and that page's key."""
-    digests = saved(pages.select(F.col(key).alias("id"), F.sha1(payload).alias("digest")).where(F.octet_length(payload) >= least_bytes), "payload-digests")
+def revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
+    """Pages whose payload another page with a larger id also has: ``id``, ``digest`` and that page's id."""
+    digests = saved(pages.where(F.octet_length("payload") >= least_bytes).select("id", "digest"), "payload-digests")
     last = digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return digests.join(last, "digest").where("id < refers_to").groupBy("id").agg(F.max("refers_to").alias("refers_to"))
+    return digests.join(last, "digest").where("id < refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, path: str, captured_at: Column, url: str = "url", html: str = "html", key: str = "page_id",
@@ -34,23 +34,26 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column, url: str =
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the largest key is a
     response, and the others are revisits that refer to it.  Null html is an empty payload, and a
-    null URL an empty one.  A page without a key is a response without a record id.  A record ends as a line of Spark's text writer does, with a separator of
-    two line ends, so archives can go to any store that Spark writes."""
-    payload = F.coalesce(F.col(html), F.lit(""))
-    known = pages.join(revisits(pages, payload, key, least_bytes).withColumnRenamed("id", key), key, "left")
-    again = F.col("refers_to").isNotNull()
-    uri = F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\x00-\x20\x7f]", "%20")
+    null URL an empty one.  A page without a key is a response whose record id comes from its URL and
+    payload.  Pages that share a key are judged one by one.  A record ends as a line of Spark's text
+    writer does, with a separator of two line ends, so archives can go to any store that Spark writes."""
+    html_or_none = F.coalesce(F.col(html), F.lit(""))
+    address = F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\x00-\x20\x7f]", "%20")
+    own = pages.select(F.col(key).alias("id"), address.alias("uri"), captured_at.alias("at"), html_or_none.alias("payload"), F.sha1(html_or_none).alias("digest"))
+    known = own.join(revisits(own, least_bytes), ["id", "digest"], "left")
+    payload, again = F.col("payload"), F.col("refers_to").isNotNull()
     named = lambda k: F.concat(F.lit(f"<{RECORD_ID}"), k.cast("string"), F.lit(">"))
+    unnamed = F.concat(F.lit("<urn:sha1:"), F.sha1(F.concat_ws(" ", "uri", "digest")), F.lit(">"))
     lines = lambda *parts: F.concat_ws(EOL, *parts, F.lit(""), F.lit(""))
     http = lines(F.lit("HTTP/1.1 200 OK"), F.lit("Content-Type: text/html; charset=utf-8"), F.concat(F.lit("Content-Length: "), F.octet_length(payload)))
     block = F.concat(http, F.when(again, "").otherwise(payload))
     head = lines(
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
-        F.concat(F.lit("WARC-Record-ID: "), named(F.col(key))),
-        F.concat(F.lit("WARC-Date: "), captured_at),
-        F.concat(F.lit("WARC-Target-URI: "), uri),
-        F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.sha1(payload)),
+        F.concat(F.lit("WARC-Record-ID: "), F.coalesce(named(F.col("id")), unnamed)),
+        F.concat(F.lit("WARC-Date: "), F.col("at")),
+        F.concat(F.lit("WARC-Target-URI: "), F.col("uri")),
+        F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.when(again, F.concat(F.lit("WARC-Refers-To: "), named(F.col("refers_to")))),
         F.when(again, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         F.lit("Content-Type: application/http;msgtype=response"),
@@ -105,7 +108,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         digest = head["warc-payload-digest"].removeprefix("sha1:")
         if head["warc-type"] == "response" and (length, digest) != (len(payload := http.read()), hashlib.sha1(payload).hexdigest()):
             raise ValueError(f"{archive}: the record at {position} doesn't hold the payload that it names")
-        number = lambda name: int(head[name][len(RECORD_ID) + 1:-1]) if name in head else None
+        number = lambda name: int(head[name][len(RECORD_ID) + 1:-1]) if head.get(name, "").startswith(f"<{RECORD_ID}") else None
         uri = head["warc-target-uri"]
         return number("warc-record-id"), uri, url_key(uri), head["warc-date"], head["warc-type"], number("warc-refers-to"), length, digest, archive, position
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quarry.llm import exact_dedup, language_id, language_model, licenses, mixing, near_dedup, neighbours, packing, passages, warc
 from quarry.session import output_dir
 
-CLASHING = ["id", "k", "t", "l", "n", "size", "place", "piece", "length", "hash", "digest", "score", "root", "spans", "repeats", "_copy", "_bucket", "_digest"]
+CLASHING = ["id", "k", "t", "l", "n", "size", "place", "piece", "length", "hash", "digest", "score", "root", "spans", "repeats", "_copy", "_bucket", "_digest", "_id", "refers_to", "row", "taken_id", "version", "total"]
 # Made-up texts: rows 1 and 2 repeat each other in full, and keys or any other column may be null.
 PROSE = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(120))
 ROWS = [(1, PROSE, "aa", "s"), (1, PROSE, "aa", "s"), (None, PROSE, None, None), (None, "only here, without a key", "aa", None),
@@ -60,6 +60,27 @@ def test_stages_keep_clean_rows_and_one_of_each_copy(spark, odd):
     assert ids(corpus_pipeline.source_mix(spark, twice, "")) == ["1", "1", "None"]
 
 
+def test_source_mix_keeps_columns_named_like_its_own(spark, odd):
+    mixed = corpus_pipeline.source_mix(spark, odd, "")
+    assert mixed.columns == odd.columns
+    assert {r["repeats"] for r in mixed.collect()} == {"clash"}
+
+
+def test_texts_that_share_a_key_lose_nothing_to_each_other(spark):
+    later = "other " + PROSE
+    docs = spark.createDataFrame([(1, PROSE), (1, "start " + PROSE), (1, "a b c"), (2, later), (2, "d e f")], "doc_id long, text string")
+    removed = {(r.doc_id, r.n_words): r.n_removed for r in passages.remove_repeats(docs).collect()}
+    assert removed == {(1, 120): 0, (1, 121): 0, (1, 3): 0, (2, 121): 120, (2, 3): 0}
+
+
+def test_pages_that_share_a_key_are_archived_one_by_one(spark):
+    long = "x" * 1000
+    pages = spark.createDataFrame([(1, "http://a.example/", long), (1, "http://b.example/", "short"), (2, "http://c.example/", long), (None, "http://d.example/", long)], "page_id long, url string, html string")
+    path = warc.write_archives(pages, output_dir(spark, "archives"), F.lit("2024-01-01T00:00:00Z"))
+    found = {r.url[7]: (r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in warc.read_archives(spark, path).collect()}
+    assert found == {"a": (1, "revisit", 2, 1000), "b": (1, "response", None, 5), "c": (2, "response", None, 1000), "d": (None, "response", None, 1000)}
+
+
 def test_texts_without_any_known_language_stay(spark, odd):
     docs = odd.select("doc_id", "text", F.lit(None).cast("string").alias("lang"), "source", "n_chars")
     kept = corpus_pipeline.known_language(spark, docs, "").collect()
