@@ -52,13 +52,18 @@ def near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def source_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take documents as often as the sources' weights ask for: a row for each time.
 
-    Rows that are equal in ``doc_id`` are taken equally often."""
-    mixed = mix(docs, word_count(F.col("text")), F.array("source"), (5, 2, 1)).groupBy(F.col("doc_id").alias("_id")).agg(F.max("repeats").alias("repeats")).where("repeats > 0")
-    return docs.join(mixed, docs.doc_id.eqNullSafe(mixed._id)).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int")))).select(docs.columns)
+    Rows that are equal in ``doc_id`` are taken equally often.  Texts without words count for nothing:
+    they stay if all documents of their source do."""
+    mixed = mix(docs, word_count(F.col("text")), F.array("source"), (5, 2, 1)).where("repeats > 0")
+    times = mixed.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("repeats").cast("int").alias("times"))
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row")).join(times, F.col("id").eqNullSafe(F.col("taken_id")))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Say where each piece of each document goes in sequences of at most 2048 ids."""
+    """Say where each piece of each document goes in sequences of at most 2048 ids.
+
+    A null or empty text is packed as the id that ends every document."""
     return pack(docs, read_vocabulary())
 
 
