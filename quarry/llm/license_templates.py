@@ -1,7 +1,24 @@
 """License wording as templates: ``[...]`` may be missing, and ``{n}`` stands for up to n words of the licensor's own."""
 
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: [1.] Redistributions of source code must retain the above copyright notice, this list of conditions
+    and the following disclaimer. [2.] Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. """
+BSD_ENDORSEMENT = """[3.] Neither the name of {12} nor the names of [its] contributors may be used to endorse or promote products derived
+    from this software without specific prior written permission. """
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY {12} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+    IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+
 #: Label and wording of public license notices and short license texts.
 LICENSES = {
+    "bsd-2-clause": BSD_CONDITIONS + BSD_DISCLAIMER,
+    "bsd-3-clause": BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER,
+    "mpl-2.0-notice": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. [If a copy of the MPL was
+        not distributed with this file, You can obtain one at {8}]""",
+    "lgpl-notice": """This {1} is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General
+        Public License as published by the Free Software Foundation; {12} any later version.""",
+    "agpl-notice": """This {1} is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General
+        Public License as published by the Free Software Foundation, {12} any later version.""",
     "apache-2.0": """[This file is] Licensed under the Apache License Version 2.0""",
     "apache-2.0-notice": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at {8} Unless required by applicable law or agreed to

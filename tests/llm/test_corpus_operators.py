@@ -253,3 +253,30 @@ def test_templates_accept_only_their_wording(docs, nothing):
     found = by_id(licenses.scan(docs))
     assert [(p.label, p.start) for p in found[410].phrases] == [("mit", 0)]
     assert licenses.scan(nothing).count() == 0
+
+
+# Made-up holders and products in the wording of public licenses, and for each a text that lacks or changes mandatory words.
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+       "conditions are met:\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+       "following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+       "the following disclaimer in the documentation and/or other materials provided with the distribution.\n")
+NAMES = ("3. Neither the name of Example Works Ltd. nor the names of its contributors may be used to endorse or promote products "
+         "derived from this software without specific prior written permission.\n")
+AS_IS = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, "
+         "BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.")
+GNU = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free "
+       "Software Foundation, either version 3 of the License, or (at your option) any later version.")
+NOTICES = [
+    ("bsd-2-clause", BSD + AS_IS, BSD.replace("must retain", "may retain") + AS_IS),
+    ("bsd-3-clause", BSD + NAMES + AS_IS, BSD + NAMES.replace("without specific", "with") + AS_IS),
+    ("mpl-2.0-notice", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "This Source Code Form is subject to the Mozilla Public License, v. 2.0."),
+    ("lgpl-notice", GNU.format("library", "Lesser General Public License"), GNU.format("library", "Lesser Public License")),
+    ("agpl-notice", GNU.format("program", "Affero General Public License"), GNU.format("program", "Affero License")),
+    ("gpl-notice", GNU.format("program", "General Public License"), GNU.format("program", "Public License")),
+]
+
+
+def test_common_notices_match_and_changed_ones_do_not(spark):
+    texts = [(label, good, text) for label, *both in NOTICES for good, text in zip((True, False), both, strict=True)]
+    found = licenses.scan(spark.createDataFrame(texts, "label string, good boolean, text string")).collect()
+    assert {(r.label, r.good): [x.label for x in r.licenses] for r in found} == {(label, good): [label] * good for label, good, _ in texts}
