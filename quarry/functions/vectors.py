@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def argmax_first(arr) -> Column:
@@ -27,18 +24,13 @@ def argmax_first(arr) -> Column:
 def dense_from_sparse(indices, values, size: int) -> Column:
     """A dense array of ``size`` values: element i is the value at index i, else 0.
 
-    A numpy scatter per row on Arrow batches; the JVM alternative (a map lookup per element)
-    costs size x entries per row."""
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def scatter(idx: pd.Series, val: pd.Series) -> pd.Series:
-        def one(i, v):
-            out = np.zeros(size)
-            if i is not None and len(i):
-                out[np.asarray(i, dtype=np.int64)] = np.asarray(v, dtype=np.float64)
-            return out
-        return pd.Series([one(i, v) for i, v in zip(idx, val)])
-
-    return scatter(F.col(indices), F.col(values))
+    ``indices`` ascend strictly.  Runs of zeros are put between the values row by row, so memory
+    holds one row at a time, whatever its width."""
+    idx, val = F.coalesce(F.col(indices), F.array().cast("array<int>")), F.col(values)
+    gaps = F.zip_with(F.concat(F.array(F.lit(-1)), idx), F.concat(idx, F.array(F.lit(size))), lambda a, b: b - a - 1)
+    given = F.coalesce(F.transform(val, lambda x: F.array(x)), F.array().cast("array<array<double>>"))
+    none = F.array().cast("array<double>")
+    return F.flatten(F.zip_with(gaps, given, lambda gap, x: F.concat(F.array_repeat(F.lit(0.0), gap), F.coalesce(x, none))))
 
 
 def squared_distance(a, b) -> Column:

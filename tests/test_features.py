@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.pytext import split_tokens
 from quarry.functions.text import tokenize
-from quarry.functions.vectors import argmax_first
+from quarry.functions.vectors import argmax_first, dense_from_sparse
 from quarry.operators.features import hashed_counts_long, hashed_tfidf, sparse_parts, term_buckets, tfidf_long
 from quarry.operators.svd import truncated_svd
 
@@ -83,3 +83,10 @@ def test_argmax_first(spark):
     best = argmax_first("a")
     got = {r.id: r.i for r in df.select("id", best["i"].alias("i")).collect()}
     assert got == {1: 1, 2: 0, 3: 2, 4: 0, 5: 0}
+
+
+def test_dense_arrays_need_no_python_and_fill_gaps(spark):
+    rows = [(0, [0, 2], [1.0, -2.0]), (1, [], []), (2, [4], [5.0]), (3, [0, 1, 2, 3, 4], [1.0, 2.0, 3.0, 4.0, 5.0]), (4, None, None)]
+    df = spark.createDataFrame(rows, "id int, i array<int>, v array<double>").select("id", dense_from_sparse("i", "v", 5).alias("dense"))
+    assert {r.id: r.dense for r in df.collect()} == {0: [1, 0, -2, 0, 0], 1: [0] * 5, 2: [0, 0, 0, 0, 5], 3: [1, 2, 3, 4, 5], 4: [0] * 5}
+    assert "EvalPython" not in df._jdf.queryExecution().toString()
