@@ -49,15 +49,35 @@ def last_marker(groups: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(known, groups[before], GROUPS)
 
 
-def marker_groups(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent words of a sample, as sorted hashes, and a group for each: those that
+def marker_groups(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent words of all texts, as sorted hashes, and a group for each: those that
     follow the same markers belong together."""
-    ids, _, hashes = tokens(texts)
-    top = np.argsort(-np.bincount(ids, minlength=len(hashes)), kind="stable")[:MARKERS]
-    number = np.full(len(hashes), -1)
-    number[top] = np.arange(len(top))
-    seen = number[ids][number[ids] >= 0]
-    pairs = np.bincount(seen[:-1] * len(top) + seen[1:], minlength=len(top) ** 2).reshape(len(top), -1) if len(seen) else np.zeros((len(top), len(top)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            ids, _, hashes = tokens(batch[text])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.bincount(ids, minlength=len(hashes)))], ["word", "n"])
+
+    often = docs.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = often.orderBy(F.desc("n"), "word").limit(MARKERS).toArrow()["word"].to_numpy().view(np.uint64)
+    if not len(top):
+        return top, np.zeros(0, np.int64)
+    order = np.argsort(top)
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            ids, bounds, hashes = tokens(batch[text])
+            place = find(top[order], hashes)
+            number = np.where(place >= 0, order[place], -1)[ids]
+            at = np.flatnonzero(number >= 0)
+            inside = np.diff(np.searchsorted(bounds, at, "right")) == 0
+            found, n = np.unique(number[at[:-1]][inside] * len(top) + number[at[1:]][inside], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["pair", "n"])
+
+    met = docs.select(text).mapInArrow(follow, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(len(top) ** 2)
+    pairs[met["pair"].to_numpy()] = met["n"].to_numpy()
+    pairs = pairs.reshape(len(top), -1)
     profile = np.sqrt((pairs + pairs.T + 0.01) / (pairs + pairs.T + 0.01).sum(axis=1, keepdims=True))
     centers = profile[:1]
     while len(centers) < min(GROUPS, len(top)):
@@ -66,8 +86,7 @@ def marker_groups(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(10):
         group = ((profile[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
         centers = np.stack([profile[group == g].mean(axis=0) if (group == g).any() else centers[g] for g in range(len(centers))])
-    order = np.argsort(hashes[top])
-    return hashes[top][order], group[order]
+    return top[order], group[order]
 
 
 def find(sorted_hashes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -227,19 +246,16 @@ def train(encoded: DataFrame, words_: Vocabulary, rounds: int, rate: float, step
 
 
 def score(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc_id", vocabulary_size: int = 1_000_000,
-          sample_docs: int = 2000, rounds: int = 3, rate: float = 0.3) -> DataFrame:
+          rounds: int = 3, rate: float = 0.3) -> DataFrame:
     """Score every whole text under a model learned from all rows that aren't ``held_out``.
 
-    About ``sample_docs`` texts decide which words mark groups; all counts and weights come from all
-    texts.  Only words that are among the ``vocabulary_size`` most frequent travel to tasks with the
+    Word groups, counts and weights all come from all of those texts.  Only words that are among the ``vocabulary_size`` most frequent travel to tasks with the
     model.  Returns ``key``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (seen in
     training), ``train_tokens``, ``base_score`` (log10 under smoothed word frequencies) and ``score``
     (log10 under the model).  A null text is empty: its end alone is scored."""
     docs = docs.select(F.col(key), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce(text, F.lit("")).alias("text"))
     training = docs.where("not held_out")
-    share = min(1.0, sample_docs / max(1, training.count()))
-    sample = training.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < share * (1 << 30)).select("text").toArrow()["text"].combine_chunks()
-    counts = saved(count_words(training, *marker_groups(sample), "text"), "word-counts")
+    counts = saved(count_words(training, *marker_groups(training, "text"), "text"), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     known, least = vocabulary(counts, total, vocabulary_size)
     encoded = saved(encode(docs.withColumn("row", F.monotonically_increasing_id()), known, "text"), "encoded-texts")

@@ -7,10 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import exact_dedup, language_id, language_model, licenses, mixing, near_dedup, neighbours, packing, passages, warc
+from quarry.llm.batches import word_hashes
 from quarry.session import output_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -246,6 +248,15 @@ def test_model_learns_from_context_and_counts_are_exact(spark, nothing):
     assert language_model.score(nothing, F.lit(False)).count() == 0
 
 
+def test_word_groups_come_from_all_texts(spark):
+    # One text in 5,000 holds the most frequent word of all.
+    df = spark.createDataFrame([(f"a{i % 90} b c",) for i in range(4999)] + [("bell " * 9000 + "b",)], "text string").repartition(3)
+    markers, groups = language_model.marker_groups(df, "text")
+    bell, b, c = (word_hashes(pa.array([w]))[0] for w in ("bell", "b", "c"))
+    assert len(markers) == len(groups) == 64 and {bell, b, c, language_model.END} <= set(markers)
+    assert (np.diff(markers.astype(object)) > 0).all() and groups[markers == bell] != groups[markers == c]
+
+
 def test_templates_accept_only_their_wording(docs, nothing):
     automaton = licenses.compile_template("licensed [to you] under {2} terms")
     ends = lambda text: automaton.longest(text.split(), 0)
