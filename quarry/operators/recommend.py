@@ -79,9 +79,10 @@ _STATE = "id int, features array<float>, item array<int>, prediction array<doubl
 def _shard_search(shard: pa.Table, next_length: float | None, k: int):
     """A task's step over batches of users: merge each one's list with its best items of ``shard``.
 
-    ``next_length`` is that of the longest factor in later shards, None for the last shard."""
+    ``next_length`` is that of the longest factor in later shards, None for the last shard.  Factors travel
+    and stay in single precision; only those being multiplied are widened."""
     ids = shard["id"].to_numpy()
-    factors = shard["features"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(ids), -1)
+    factors = shard["features"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     lengths = shard["length"].to_numpy()
     margin = 1 + 1e-9
 
@@ -111,7 +112,7 @@ def _shard_search(shard: pa.Table, next_length: float | None, k: int):
                     if not len(rows):
                         break
                     scores = np.full((n, min(CHUNK_ITEMS, len(ids) - a)), -np.inf)
-                    scores[rows] = own[rows] @ factors[a:a + CHUNK_ITEMS].T
+                    scores[rows] = own[rows] @ factors[a:a + CHUNK_ITEMS].astype(float).T
                     here = slice(*np.searchsorted(skip, (a, a + CHUNK_ITEMS)))
                     scores[skip_user[here], skip[here] - a] = -np.inf
                     floor = least[:, None]

@@ -1,7 +1,9 @@
 """Recommended items against a search over every user and item."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from quarry.operators import recommend
 
@@ -33,3 +35,9 @@ def test_no_factors_give_no_recommendations(spark):
     pairs = spark.createDataFrame([], "user int, item int")
     assert recommend.recommend_unrated(none, none, pairs).count() == 0 and recommend.recommend_unrated(none, some, pairs).count() == 0
     assert [tuple(r) for r in recommend.recommend_unrated(some, some, pairs).collect()] == [(1, 1, 1, 1.0)]
+
+
+def test_a_shard_reaches_tasks_in_single_precision():
+    n, rank = 20_000, 10
+    shard = pa.table({"id": pa.array(range(n), pa.int32()), "features": pa.array([[1.0] * rank] * n, pa.list_(pa.float32())), "length": [rank ** 0.5] * n})
+    assert len(cloudpickle.dumps(recommend._shard_search(shard, None, 10))) < n * (4 * rank + 4 + 8) + 50_000
