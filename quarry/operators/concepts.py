@@ -6,24 +6,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import output_dir
+from quarry.session import stored
 
 # Directions iterated beyond those asked for; they make the others converge faster.
 EXTRA = 12
-# Documents multiplied together in one task.
-BLOCK_DOCS = 512
+# Documents, and entries of theirs, multiplied together in one task.  The more they are, the fewer rows of V
+# are sent to several tasks.
+BLOCK_DOCS = 1 << 13
+BLOCK_ENTRIES = 1 << 20
 MAX_STEPS = 30
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _matrix(rows: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Arrow lists of equal length as a matrix."""
     flat = (rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows).flatten().to_numpy()
@@ -61,30 +58,34 @@ def _upright(products: np.ndarray) -> np.ndarray:
     return turn[:, kept] / np.sqrt(sizes[kept])
 
 
-def _power_step(entries: DataFrame, needed: DataFrame, rows: DataFrame, turn: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+def _power_step(docs: DataFrame, needed: DataFrame, rows: DataFrame, turn: np.ndarray) -> tuple[DataFrame, np.ndarray]:
     """With V = rows x turn, the rows of A'AV, and the products of the columns of AV.
 
-    A task takes a block of documents and the rows of V for their terms alone."""
+    A task takes a block of documents and the rows of V for their terms alone.  The products are summed
+    with the rows, under negative numbers."""
+    width = turn.shape[1]
 
-    def multiply(entries: pa.Table, own: pa.Table) -> pa.Table:
+    def multiply(docs: pa.Table, own: pa.Table) -> pa.Table:
         terms, v = own["term"].to_numpy(), _matrix(own["z"]) @ turn
         order = np.argsort(terms)
-        column = order[np.searchsorted(terms, entries["term"].to_numpy(), sorter=order)]
-        _, row = np.unique(entries["doc"].to_numpy(), return_inverse=True)
-        x = entries["weight"].to_numpy()
-        left, back = np.zeros((row.max() + 1, v.shape[1])), np.zeros_like(v)
-        for i in range(v.shape[1]):
+        lists = docs["terms"].combine_chunks()
+        column = order[np.searchsorted(terms, lists.flatten().to_numpy(), sorter=order)]
+        row = np.repeat(np.arange(len(docs)), pc.list_value_length(lists).to_numpy())
+        x = docs["weights"].combine_chunks().flatten().to_numpy()
+        left, back = np.zeros((len(docs), width)), np.zeros_like(v)
+        for i in range(width):
             left[:, i] = np.bincount(row, x * v[column, i], len(left))
             back[:, i] = np.bincount(column, x * left[row, i], len(back))
-        z = [*back, (left.T @ left).ravel()]
-        return pa.table({"term": pa.array([*terms.tolist(), None], pa.int64()), "z": pa.array(z, pa.list_(pa.float64()))})
+        z = np.vstack([back, left.T @ left])
+        offsets = pa.array(np.arange(0, z.size + 1, width), pa.int32())
+        return pa.table({"term": np.concatenate([terms, -1 - np.arange(width)]), "z": pa.ListArray.from_arrays(offsets, pa.array(z.ravel()))})
 
     right = needed.join(rows, "term").groupBy("block")
-    parts = _stored(entries.groupBy("block").cogroup(right).applyInArrow(multiply, "term long, z array<double>"), "products")
-    width = turn.shape[1]
-    total = parts.where("term is not null").groupBy("term").agg(*[F.sum(F.get("z", F.lit(i))).alias(f"z{i}") for i in range(width)])
-    back = _stored(total.select("term", F.array(*[f"z{i}" for i in range(width)]).alias("z")), "directions")
-    return back, _summed(parts.where("term is null"), width * width).reshape(width, width)
+    parts = docs.groupBy("block").cogroup(right).applyInArrow(multiply, "term long, z array<double>")
+    total = parts.groupBy("term").agg(*[F.sum(F.get("z", F.lit(i))).alias(f"z{i}") for i in range(width)])
+    both = stored(total.select("term", F.array(*[f"z{i}" for i in range(width)]).alias("z")), "directions")
+    products = both.where("term < 0").orderBy(F.desc("term")).collect()
+    return both.where("term >= 0"), np.array([r.z for r in products])
 
 
 def term_concepts(weights: DataFrame, k: int = 20, tolerance: float = 1e-3) -> tuple[DataFrame, list[float]]:
@@ -94,21 +95,22 @@ def term_concepts(weights: DataFrame, k: int = 20, tolerance: float = 1e-3) -> t
     element in every vector, and the singular values, largest first; those below 1e-9 times the largest are
     left out.  The largest element of each vector is positive.  Steps go on until no value changes by more
     than ``tolerance`` of itself.  Everything as long as the vocabulary or the documents stays in tables."""
-    terms = _stored(weights.select("term").distinct().withColumn("id", F.monotonically_increasing_id()), "terms")
-    doc = F.xxhash64("doc")
-    entries = _stored(weights.join(terms, "term").select(doc.alias("doc"), F.col("id").alias("term"), F.col("weight").cast("double").alias("weight")), "entries")
-    blocks = max(1, round((entries.agg(F.approx_count_distinct("doc")).first()[0] or 0) / BLOCK_DOCS))
-    entries = entries.withColumn("block", F.pmod("doc", F.lit(blocks)))
-    needed = _stored(entries.select("block", "term").distinct(), "block-terms")
+    terms = stored(weights.select("term").distinct().withColumn("id", F.monotonically_increasing_id()), "terms")
+    entries = weights.join(terms, "term").select("doc", F.struct(F.col("id").alias("t"), F.col("weight").cast("double").alias("w")).alias("e"))
+    docs = stored(entries.groupBy("doc").agg(F.collect_list("e").alias("e")).select(F.xxhash64("doc").alias("doc"), F.col("e.t").alias("terms"), F.col("e.w").alias("weights")), "documents")
+    n_docs, n_entries = docs.agg(F.count("*"), F.coalesce(F.sum(F.size("terms")), F.lit(0))).first()
+    blocks = max(1, -(-n_docs // BLOCK_DOCS), -(-n_entries // BLOCK_ENTRIES))
+    docs = docs.select(F.pmod("doc", F.lit(blocks)).alias("block"), "terms", "weights")
+    needed = stored(docs.select("block", F.explode("terms").alias("term")).distinct(), "block-terms")
     width = k + EXTRA
     random = [F.xxhash64("id", F.lit(i)) / F.lit(float(1 << 63)) for i in range(width)]
-    rows = _stored(terms.select(F.col("id").alias("term"), F.array(*random).alias("z")), "directions")
+    rows = stored(terms.select(F.col("id").alias("term"), F.array(*random).alias("z")), "directions")
     values, turn = np.zeros(0), None
     if not rows.isEmpty():
         turn = _upright(_products(rows))
         for _ in range(MAX_STEPS):
             before, last = values, (rows, turn)
-            rows, products = _power_step(entries, needed, rows, turn)
+            rows, products = _power_step(docs, needed, rows, turn)
             sizes, mix = np.linalg.eigh(products)
             values = np.sqrt(np.maximum(sizes[::-1][:k], 0))
             if not values.max(initial=0) or (len(values) == len(before) and (np.abs(values - before) <= tolerance * values).all()):
